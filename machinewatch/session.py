@@ -106,6 +106,11 @@ def _mark(spark: SparkSession, path: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/" + _MARKER), True).close()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or path.startswith("/") or "://" not in path
 
