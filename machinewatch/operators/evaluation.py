@@ -121,7 +121,7 @@ def filter_predictions(scored: DataFrame, mode: str = "wrong") -> DataFrame:
         cond = pred == F.lit(int(mode.split("=", 1)[1]))
     else:
         raise ValueError(f"unknown filter mode {mode!r}")
-    return scored.where(pred.isNotNull() & F.coalesce(cond, F.lit(False)))
+    return scored.where(F.coalesce(cond, F.lit(False)))
 
 
 def class_counts(records: DataFrame) -> DataFrame:

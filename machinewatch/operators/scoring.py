@@ -16,20 +16,26 @@ from machinewatch.sources.models import Forest, LinearModel
 
 
 def margin(features: Column, model: LinearModel) -> Column:
-    """w . x + b, or null when the width differs from the model's."""
+    """w . x + b, or null when the width differs from the model's.
+
+    ``zip_with`` pads the shorter array with nulls, so a width mismatch (or
+    a null feature) makes the sum null by itself.  The features are
+    referenced once, which keeps plans small when Catalyst inlines the
+    expression into filters.
+    """
     w = F.array(*[F.lit(v) for v in model.weights])
     dot = F.aggregate(F.zip_with(features, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    return F.when(F.size(features) == model.n_features, dot + F.lit(model.intercept))
+    return dot + F.lit(model.intercept)
 
 
 def predict_from_margin(m: Column, model: LinearModel) -> Column:
     """Hard class (class 1 only when strictly above the threshold), or the
-    raw margin when the model's threshold is cleared."""
+    raw margin when the model's threshold is cleared; null stays null."""
     if model.threshold is None:
         return m
     th = F.lit(float(model.threshold))
     score = m if model.family == "svm" else F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-    return F.when(m.isNull(), F.lit(None).cast("double")).when(score > th, F.lit(1.0)).otherwise(F.lit(0.0))
+    return (score > th).cast("double")
 
 
 def predict(features: Column, model: LinearModel) -> Column:

@@ -88,9 +88,14 @@ def multi_set_metrics(spark: SparkSession, data_dir: str, positive_label: int =
 
 
 def filter_predictions(spark: SparkSession, data_dir: str, mode: str = "wrong") -> DataFrame:
+    """Scored test records are written once, then filtered: a filter on the
+    prediction would otherwise be pushed into the feature expressions and
+    inline them many times over."""
     scored = scored_test_records(spark, data_dir).select(
         "file_path", "line_no", "label", F.col("prediction").cast("int").alias("prediction"))
-    return evaluation.filter_predictions(scored, mode)
+    path = session.new_run_path(spark, "scored_test_records")
+    scored.write.parquet(path)
+    return evaluation.filter_predictions(spark.read.parquet(path), mode)
 
 
 def press_forest_predictions(spark: SparkSession, data_dir: str, forest_name: str = "mold_random_forest") -> DataFrame:

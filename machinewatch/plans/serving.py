@@ -66,7 +66,11 @@ def prediction_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnosis.publish_predictions(_responses(spark, data_dir))
+    """Publish bodies of the successful responses.  Responses are staged
+    first so the status filter is not pushed into the model expressions."""
+    staged = session.new_run_path(spark, "responses")
+    _responses(spark, data_dir).write.parquet(staged)
+    return diagnosis.publish_predictions(spark.read.parquet(staged))
 
 
 def deliver(bodies: DataFrame, sink: Callable[[DataFrame], None] | None, published_path: str) -> DataFrame:

@@ -37,15 +37,21 @@ def message_stream(spark: SparkSession, path: str, kind: str, max_files_per_trig
 
 
 def motor_verdicts(stream: DataFrame, models: diagnosis.MotorModels, method: str = "random_forest") -> DataFrame:
+    # Features first become a column: the models reference them at every
+    # tree node, and a column reference is cheap where the parse is not.
     p = msgs.parse_vector(F.col("payload"))
-    return stream.select("machine_id", "second", "seq", "msg_id", "machine_kind",
-                         diagnosis.motor_state(p.getField("features"), F.lit(method), models).alias("state"))
+    parsed = stream.select("machine_id", "second", "seq", "msg_id", "machine_kind",
+                           p.getField("features").alias("features"))
+    return parsed.select("machine_id", "second", "seq", "msg_id", "machine_kind",
+                         diagnosis.motor_state(F.col("features"), F.lit(method), models).alias("state"))
 
 
 def press_verdicts(stream: DataFrame, models: diagnosis.PressModels, method: str = "random_forest") -> DataFrame:
     p = msgs.parse_channels(F.col("payload"))
-    return stream.select("machine_id", "second", "seq", "msg_id", "machine_kind",
-                         diagnosis.press_state(p.getField("pvdf2"), F.lit(method), models).alias("state"))
+    parsed = stream.select("machine_id", "second", "seq", "msg_id", "machine_kind",
+                           p.getField("pvdf2").alias("pvdf2"))
+    return parsed.select("machine_id", "second", "seq", "msg_id", "machine_kind",
+                         diagnosis.press_state(F.col("pvdf2"), F.lit(method), models).alias("state"))
 
 
 def first_verdicts(verdicts: DataFrame) -> DataFrame:
