@@ -111,34 +111,26 @@ def motor_frame_features(spark: SparkSession, data_dir: str, write: bool = True)
 def capture_quality_report(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Per listed capture: data lines, invalid lines and complete frames.
 
-    Every layout is read with its own reader; the counts are partial
-    aggregates per capture, so no capture is gathered in one task.
+    All layouts are validated in one scan and one numbering pass (each line
+    by its layout's reader rules); the counts are partial aggregates per
+    frame and capture, so no capture is gathered in one task.
     Quarantined lines (with their text and reason) are written next to the
     report.
     """
     lines, files = _inputs(spark, data_dir)
-    parts = []
-    for layout in captures.LAYOUTS:
-        rows = captures.read_capture(lines, files, layout).select("capture_id", "sample_idx", "valid")
-        length = FRAME_LENGTH.get(layout)
-        per_line = rows.groupBy("capture_id").agg(
-            F.count(F.lit(1)).alias("data_lines"),
-            F.count_if(~F.col("valid")).alias("invalid_lines"))
-        if length:
-            frames = rows.withColumn("__f", F.floor(F.col("sample_idx") / length)).groupBy(
-                "capture_id", "__f").agg(F.count_if("valid").alias("__v")).where(
-                F.col("__v") == length).groupBy("capture_id").agg(F.count(F.lit(1)).alias("complete_frames"))
-            per_line = per_line.join(frames, "capture_id", "left")
-        else:
-            per_line = per_line.withColumn("complete_frames", F.lit(None).cast("long"))
-        parts.append(per_line.withColumn("layout", F.lit(layout)))
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
+    rows = captures.validate_all_layouts(lines, files)
+    length = F.when(F.col("layout") == "motor", F.lit(FRAME_LENGTH["motor"])).when(
+        F.col("layout") == "press", F.lit(FRAME_LENGTH["press"]))
+    per_frame = rows.select("capture_id", "valid", length.alias("__len"),
+                            F.floor(F.col("sample_idx") / length).alias("__f")).groupBy(
+        "capture_id", "__f", "__len").agg(F.count(F.lit(1)).alias("__n"), F.count_if("valid").alias("__v"))
+    counts = per_frame.groupBy("capture_id").agg(
+        F.sum("__n").alias("data_lines"),
+        F.sum(F.col("__n") - F.col("__v")).alias("invalid_lines"),
+        F.count_if(F.col("__len").isNotNull() & (F.col("__v") == F.col("__len"))).alias("complete_frames"))
     length_of = F.when(F.col("layout") == "motor", F.lit(FRAME_LENGTH["motor"])).when(
         F.col("layout") == "press", F.lit(FRAME_LENGTH["press"]))
-    report = files.select("capture_id", "layout").join(
-        counts.drop("layout"), "capture_id", "left").select(
+    report = files.select("capture_id", "layout").join(counts, "capture_id", "left").select(
         "capture_id", "layout",
         F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
         F.coalesce("invalid_lines", F.lit(0)).cast("long").alias("invalid_lines"),
@@ -148,10 +140,8 @@ def capture_quality_report(spark: SparkSession, data_dir: str, write: bool = Tru
     )
     if not write:
         return report
-    bad = None
-    for layout in captures.LAYOUTS:
-        q = captures.quarantined_lines(lines, files, layout).withColumn("layout", F.lit(layout))
-        bad = q if bad is None else bad.unionByName(q)
+    bad = rows.where(~F.col("valid")).select("capture_id", "layout", "line_no", "line",
+                                             F.lit("bad_channel").alias("reason"))
     session.write_table(bad, session.output_path(spark, "capture_quality", "quarantine"))
     path = session.output_path(spark, "capture_quality", "report")
     session.write_table(report, path)

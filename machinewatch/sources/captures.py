@@ -160,3 +160,32 @@ def list_captures(capture_files: DataFrame) -> DataFrame:
 def load_capture(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     return read_capture(read_table(spark, data_dir, "capture_lines"),
                         read_table(spark, data_dir, "capture_files"), layout)
+
+
+def validate_all_layouts(capture_lines: DataFrame, capture_files: DataFrame) -> DataFrame:
+    """Sample positions and validity of every listed capture, all layouts at
+    once: one scan of the lines and one numbering pass, with each line's
+    header rule, separator and channel columns chosen by its layout.
+
+    Output: capture_id, layout, sample_idx, line_no, line, valid.
+    """
+    listed = capture_files.where(F.col("layout").isin(*LAYOUTS)).select("capture_id", "layout")
+    header = F.lit(0)
+    for layout, (_, skip, _) in LAYOUTS.items():
+        header = F.when(F.col("layout") == layout, F.lit(skip)).otherwise(header)
+    lines = (
+        capture_lines.join(listed, "capture_id")
+        .where(F.col("line_no") >= header)
+        .select("capture_id", "layout", "line_no", "line", strip_cr(F.col("line")).alias("__line"))
+        .where(F.col("__line") != "")
+    )
+    numbered = number_lines(lines)
+    valid = F.lit(False)
+    for layout, (sep, _, channels) in LAYOUTS.items():
+        fields = split_fields(F.col("__line"), sep)
+        ok = None
+        for col in channels.values():
+            c = is_decimal(field(fields, col))
+            ok = c if ok is None else ok & c
+        valid = F.when(F.col("layout") == layout, ok).otherwise(valid)
+    return numbered.select("capture_id", "layout", "sample_idx", "line_no", "line", valid.alias("valid"))
