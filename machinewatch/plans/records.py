@@ -100,7 +100,7 @@ def spectrum_compare(spark: SparkSession, data_dir: str,
     """First ``bins`` normalised magnitudes of two mold records side by side.
 
     Without explicit records, the first two lines of the first mold test
-    file are compared (the reference compared two records of one file).
+    file are compared.
     """
     recs = _records(spark, data_dir, "mold")
     if record_a is None or record_b is None:

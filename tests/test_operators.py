@@ -30,7 +30,7 @@ def test_time_features_example(spark):
     assert r["kurtosis"] == pytest.approx(2.788, abs=1e-6)
 
 
-def test_time_features_reference_extrema_and_divisor(spark):
+def test_time_features_shortened_extrema_and_divisor(spark):
     r = moments.with_time_features(one(spark, [1.0, 2.0, 3.0, 4.0, 10.0]), "samples",
                                    extrema_length=4, divisor=4).first()
     assert (r["max"], r["min"]) == (4.0, 1.0)
