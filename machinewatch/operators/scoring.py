@@ -61,10 +61,15 @@ def score_models(df: DataFrame, models: list[LinearModel], features: str = "feat
     return out.withColumn("prediction", pred)
 
 
-def _tree_expr(nodes: dict, node: int, features: Column) -> Column:
+def _tree_expr(nodes: dict, node: int | None, features: Column) -> Column:
+    """Nested CASE WHEN of one tree; a broken node gives no vote (null)."""
+    if node is None or node not in nodes:
+        return F.lit(None).cast("int")
     feat, split, left, right, leaf = nodes[node]
     if leaf is not None:
         return F.lit(int(leaf))
+    if feat is None or split is None:
+        return F.lit(None).cast("int")
     return F.when(F.get(features, int(feat)) <= F.lit(float(split)), _tree_expr(nodes, left, features)) \
         .otherwise(_tree_expr(nodes, right, features))
 
@@ -72,6 +77,7 @@ def _tree_expr(nodes: dict, node: int, features: Column) -> Column:
 def forest_votes(features: Column, forest: Forest, n_features: int | None = None) -> Column:
     """votes[c] = number of trees voting class c (null on a width mismatch)."""
     trees = F.array(*[_tree_expr(nodes, 1, features) for _, nodes in sorted(forest.trees.items())])
+    # A null vote (a tree that abstains) matches no class index below.
     classes = forest.classes
     # One pass over the tree votes: the per-tree expressions are evaluated
     # once, as the argument of the fold, and counted into a class array.

@@ -67,8 +67,13 @@ def load_linear_models(saved_models: DataFrame, names: list[str] | None = None)
     return models
 
 
-def load_forest(forest_nodes: DataFrame, name: str) -> Forest:
-    """Read one forest's nodes; raises if a tree is broken."""
+def load_forest(forest_nodes: DataFrame, name: str, strict: bool = False) -> Forest:
+    """Read one forest's nodes.
+
+    With ``strict`` a broken tree (missing root or child, inner node without
+    feature or split) raises; otherwise a row reaching a broken node gets no
+    vote from that tree, and the other trees still vote.
+    """
     rows = forest_nodes.where(F.col("model_name") == name)
     n = rows.count()
     if n == 0:
@@ -80,7 +85,7 @@ def load_forest(forest_nodes: DataFrame, name: str) -> Forest:
         forest.trees.setdefault(r["tree"], {})[r["node"]] = (
             r["feature"], r["split"], r["left_child"], r["right_child"], r["leaf_class"])
     problem = forest_problem(forest)
-    if problem:
+    if problem and strict:
         raise ValueError(f"forest {name} is not usable: {problem}")
     return forest
 

@@ -308,3 +308,14 @@ def test_publish_body_round_trip(spark):
     outer = json.loads(body)
     assert outer["m2m:cin"]["cnf"] == "message"
     assert json.loads(outer["m2m:cin"]["con"]) == {"label": "Normal", "source": 7}
+
+
+def test_forest_votes_and_broken_tree_abstains(spark):
+    from machinewatch.sources.models import Forest
+    # Made-up forest: two sound stumps and one tree whose right child is missing.
+    f = Forest("f", {0: {1: (0, 0.5, 2, 3, None), 2: (None, None, None, None, 0), 3: (None, None, None, None, 1)},
+                     1: {1: (0, 0.5, 2, 3, None), 2: (None, None, None, None, 0), 3: (None, None, None, None, 1)},
+                     2: {1: (0, 0.5, 2, 9, None), 2: (None, None, None, None, 1)}})
+    df = spark.createDataFrame([([0.0],), ([1.0],), ([0.5, 1.0],)], "features array<double>")
+    got = [(r["prediction"], r["votes"]) for r in scoring.score_forest(df, f, 1).collect()]
+    assert got == [(0, [2, 1]), (1, [0, 2]), (None, None)]
