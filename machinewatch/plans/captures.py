@@ -146,3 +146,22 @@ def capture_quality_report(spark: SparkSession, data_dir: str, write: bool = Tru
     path = session.output_path(spark, "capture_quality", "report")
     session.write_table(report, path)
     return spark.read.parquet(path)
+
+
+def machine_health_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per motor and recording day: frames seen and the mean and spread of
+    their rms, crest factor and kurtosis, to watch a machine drift before a
+    diagnosis names a fault.  Captures without a recording time are grouped
+    under a null day.  Partial aggregates over the frame features; the
+    listing join is left to AQE's size check.
+    """
+    lines, files = _inputs(spark, data_dir)
+    motor = captures.read_capture(lines, files, "motor")
+    frames = framing.frames_with_covariate_means(motor, FRAME_LENGTH["motor"], None)
+    feats = features.time_features(frames, keep=["capture_id", "frame_idx"])
+    listing = files.select("capture_id", "machine_id", F.to_date("recorded_at").alias("day"))
+    stats = []
+    for c in ("rms", "crest", "kurtosis"):
+        stats += [F.avg(c).alias(f"{c}_mean"), F.stddev_pop(c).alias(f"{c}_std")]
+    return feats.join(listing, "capture_id").groupBy("machine_id", "day").agg(
+        F.count(F.lit(1)).alias("n_frames"), *stats)

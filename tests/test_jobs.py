@@ -133,3 +133,22 @@ def test_stream_keeps_first_message_per_key(spark, sf001, tmp_path):
     msgs = spark.read.parquet(f"{sf001}/sensor_messages.parquet").where("machine_kind = 'motor'")
     first = msgs.groupBy("machine_id", "second").agg(F.min(F.struct("seq", "msg_id")).alias("m")).collect()
     assert got == {(r["machine_id"], r["second"]): r["m"]["msg_id"] for r in first}
+
+
+def test_health_trend_matches_brute_force(spark, sf001):
+    got = {(r["machine_id"], r["day"]): (r["n_frames"], r["rms_mean"], r["kurtosis_std"])
+           for r in cap.machine_health_trend(spark, sf001).collect()}
+    feats = cap.motor_frame_features(spark, sf001, write=False).toPandas()
+    files = spark.read.parquet(f"{sf001}/capture_files.parquet").toPandas()
+    files["day"] = files["recorded_at"].dt.date
+    merged = feats.merge(files[["capture_id", "machine_id", "day"]], on="capture_id")
+    merged["day"] = merged["day"].astype(object).where(merged["day"].notna(), None)
+    expected = {}
+    for (m, d), g in merged.groupby(["machine_id", "day"], dropna=False):
+        d = None if (d is None or d != d) else d
+        expected[(m, d)] = (len(g), g["rms"].mean(), g["kurtosis"].std(ddof=0))
+    assert set(got) == set(expected)
+    for k, (n, rms, kstd) in expected.items():
+        assert got[k][0] == n
+        assert got[k][1] == pytest.approx(rms, rel=1e-9)
+        assert got[k][2] == pytest.approx(kstd, rel=1e-6, abs=1e-12)
