@@ -22,23 +22,38 @@ def list_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.list_captures(read_table(spark, data_dir, "capture_files"))
 
 
-def read_motor_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per motor data line: vibration and both temperatures."""
+def _quarantine(spark: SparkSession, data_dir: str, layout: str) -> None:
+    """Write the unusable data lines of one layout with their text and reason."""
+    session.write_table(captures.quarantined_lines(*_inputs(spark, data_dir), layout),
+                        session.output_path(spark, "quarantine", "captures", layout))
+
+
+def read_motor_capture(spark: SparkSession, data_dir: str, write_quarantine: bool = True) -> DataFrame:
+    """One row per motor data line: vibration and both temperatures; an
+    unusable line keeps its position with null values and valid false."""
+    if write_quarantine:
+        _quarantine(spark, data_dir, "motor")
     return captures.read_capture(*_inputs(spark, data_dir), "motor").select(
         "capture_id", "sample_idx", "line_no", "vibration", "outdoor_temp", "indoor_temp", "valid")
 
 
-def read_press_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_press_capture(spark: SparkSession, data_dir: str, write_quarantine: bool = True) -> DataFrame:
+    if write_quarantine:
+        _quarantine(spark, data_dir, "press")
     return captures.read_capture(*_inputs(spark, data_dir), "press").select(
         "capture_id", "sample_idx", "line_no", "pvdf1", "pvdf2", "pvdf3", "valid")
 
 
-def read_interleaved_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_interleaved_capture(spark: SparkSession, data_dir: str, write_quarantine: bool = True) -> DataFrame:
+    if write_quarantine:
+        _quarantine(spark, data_dir, "interleaved")
     return captures.read_capture(*_inputs(spark, data_dir), "interleaved").select(
         "capture_id", "sample_idx", "pvdf1", "pvdf2", "pvdf3", "pvdf4", "pvdf5", "valid")
 
 
-def read_single_channel_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_single_channel_capture(spark: SparkSession, data_dir: str, write_quarantine: bool = True) -> DataFrame:
+    if write_quarantine:
+        _quarantine(spark, data_dir, "single")
     return captures.read_capture(*_inputs(spark, data_dir), "single").select(
         "capture_id", "sample_idx", "value", "valid")
 

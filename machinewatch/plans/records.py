@@ -17,7 +17,7 @@ def _records(spark: SparkSession, data_dir: str, set_name: str) -> DataFrame:
 
 
 def read_labeled_records(spark: SparkSession, data_dir: str, set_name: str = "motor_1s",
-                         write_quarantine: bool = False) -> DataFrame:
+                         write_quarantine: bool = True) -> DataFrame:
     """Valid records of one set; malformed lines can be written with reasons."""
     lines = read_table(spark, data_dir, "record_lines").where(records.set_filter(set_name))
     parsed = records.parse_records(lines, records.RECORD_SETS[set_name], True)
@@ -27,12 +27,21 @@ def read_labeled_records(spark: SparkSession, data_dir: str, set_name: str = "mo
     return records.valid(parsed)
 
 
-def read_unlabeled_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.read_unlabeled_records(read_table(spark, data_dir, "record_lines"))
+def read_unlabeled_records(spark: SparkSession, data_dir: str, write_quarantine: bool = True) -> DataFrame:
+    """Valid unlabelled frames; malformed lines are written with reasons."""
+    lines = read_table(spark, data_dir, "record_lines").where(records.set_filter("unlabelled"))
+    parsed = records.parse_records(lines, records.RECORD_SETS["unlabelled"], False)
+    if write_quarantine:
+        session.write_table(records.quarantined(parsed),
+                            session.output_path(spark, "quarantine", "records", "unlabelled"))
+    return records.valid(parsed).drop("label")
 
 
-def read_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    complete, _ = records.read_feature_table(read_table(spark, data_dir, "feature_rows"))
+def read_feature_table(spark: SparkSession, data_dir: str, write_quarantine: bool = True) -> DataFrame:
+    """Complete feature rows; rows with an empty cell are written aside."""
+    complete, incomplete = records.read_feature_table(read_table(spark, data_dir, "feature_rows"))
+    if write_quarantine:
+        session.write_table(incomplete, session.output_path(spark, "quarantine", "feature_rows"))
     return complete
 
 
