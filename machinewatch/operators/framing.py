@@ -36,19 +36,22 @@ def cut_frames(samples: DataFrame, channels: list[str], length: int, *, hop: int
         df = df.where(pos < F.lit(max_frames * hop))
     df = df.withColumn("frame_idx", F.floor(pos / F.lit(hop)).cast("long"))
     sums = sums or []
-    keep = [key, "frame_idx", "sample_idx", "valid", *dict.fromkeys(channels + sums)]
-    points = F.struct("sample_idx", *channels)
+    carried = list(dict.fromkeys(channels + sums))
+    keep = [key, "frame_idx", "sample_idx", "valid", *carried]
+    points = F.struct("sample_idx", *carried)
     frames = df.select(*keep).groupBy(key, "frame_idx").agg(
         F.count(F.lit(1)).alias("__n"),
         F.count_if(F.col("valid")).alias("__valid"),
         F.sort_array(F.collect_list(points)).alias("__pts"),
-        *[F.sum(c).alias(f"{c}_sum") for c in sums],
     )
     complete = (F.col("__n") == length) & (F.col("__valid") == length)
+    # Totals are folded over the sorted frame, in sample order, so reruns
+    # give bit-identical values (a shuffle-side sum adds in arrival order).
     return frames.where(complete).select(
         key, "frame_idx",
         *[F.col("__pts").getField(c).alias(c) for c in channels],
-        *[f"{c}_sum" for c in sums],
+        *[F.aggregate(F.col("__pts").getField(c), F.lit(0.0), lambda acc, v: acc + v).alias(f"{c}_sum")
+          for c in sums],
     )
 
 
