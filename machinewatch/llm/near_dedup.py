@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from machinewatch.llm import words
 from machinewatch.llm.graph import connected_components
-from machinewatch.llm.storage import written
+from machinewatch.llm.storage import ids_for_join, written
 
 RUN = 5
 SIMILARITY = 0.8
@@ -29,7 +29,6 @@ BANDS = 16
 ROWS = 4
 REGISTERS = BANDS * ROWS
 LEAST_ESTIMATE = 0.5  # six standard errors below the threshold
-BROADCAST_IDS = 1_000_000  # 8 MB
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -234,10 +233,9 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILAR
                 yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(np.concatenate(reach)))
 
     pairs = written(pairs, "likely")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    small = needed.count() <= BROADCAST_IDS
+    needed = ids_for_join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
     texts = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                    .join(F.broadcast(needed) if small else needed, "doc_id", "left_semi"), "texts")
+                    .join(needed, "doc_id", "left_semi"), "texts")
     return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("two")), "b")
             .select("a", "b", "one", "two").mapInArrow(verify, "a long, b long"))

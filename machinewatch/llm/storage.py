@@ -8,12 +8,24 @@ columnar files with just the columns they need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from machinewatch.session import new_run_path
 
+BROADCAST_IDS = 1_000_000
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared output root and read it back."""
     path = new_run_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ids_for_join(ids: DataFrame, name: str) -> DataFrame:
+    """Ids written and marked for broadcast where they are few enough (8 MB).
+
+    Larger sets join by a shuffle, with the same result.
+    """
+    ids = written(ids, name)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

@@ -74,20 +74,23 @@ def _wide_spaces(buf: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def chunk_starts(buf: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def chunk_starts(buf: np.ndarray, offsets: np.ndarray, stops: bool = True) -> np.ndarray:
     """Starts of the chunks that byte-pair tokenizers always encode apart.
 
     A chunk begins where white space follows other text and where a stop
     follows a letter; their split patterns never join text across these
-    places.  Every non-empty row begins a chunk.
+    places.  Every non-empty row begins a chunk.  Without ``stops`` only white
+    space divides.
     """
     space = _SPACE[buf]
     before = space.copy()
     before[_wide_spaces(buf)] = True
-    letter = _LETTER[buf]
-    letter[1:] |= (buf[:-1] == 0xC3) & (buf[1:] != 0x97) & (buf[1:] != 0xB7)
     begins = np.zeros(len(buf) + 1, bool)
-    begins[1:-1] = space[1:] & ~before[:-1] | _STOP[buf[1:]] & letter[:-1]
+    begins[1:-1] = space[1:] & ~before[:-1]
+    if stops:
+        letter = _LETTER[buf]
+        letter[1:] |= (buf[:-1] == 0xC3) & (buf[1:] != 0x97) & (buf[1:] != 0xB7)
+        begins[1:-1] |= _STOP[buf[1:]] & letter[:-1]
     begins[offsets[:-1]] = True
     begins[-1] = False
     return np.flatnonzero(begins)
@@ -288,6 +291,13 @@ class BatchTokenizer:
         return ids, total[np.searchsorted(starts, offsets)]
 
 
+def put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """Write values at a place, into a larger copy where the array is too short."""
+    array = _room(array, at + len(values))
+    array[at:at + len(values)] = values
+    return array
+
+
 def _room(array: np.ndarray, size: int) -> np.ndarray:
     if size <= len(array):
         return array
