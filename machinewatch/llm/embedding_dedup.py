@@ -170,8 +170,8 @@ def count_links(groups: DataFrame, vectors: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(component), pa.array(list(sums))], names=["component", "s"])
 
     sums = members.select("component", "v").mapInArrow(total, "component long, s array<double>")
-    means = (sums.select("component", F.posexplode("s")).groupBy("component", "pos").agg(F.sum("col").alias("x"))
-             .groupBy("component").agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "x"))), lambda p: p["x"]).alias("mean")))
+    means = written(sums.select("component", F.posexplode("s")).groupBy("component", "pos").agg(F.sum("col").alias("x"))
+             .groupBy("component").agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "x"))), lambda p: p["x"]).alias("mean")), "means")
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
