@@ -44,6 +44,7 @@ KNOWN = {
 NEAR = r"(?i)\b(?:e-?mail|mail|contact|kontakt|correo|tel|phone|call|mobile|fax|telefon|téléphone|teléfono|card|karte|carte|tarjeta|visa|ip|host|server)\b"
 FAR = r"(?i)\b(?:version|release|isbn|issn|section|figure|table|page|seite|chapter|license|licence|rfc)\b"
 ACCEPT = 0.9
+BROADCAST_SPANS = 250_000  # about 10 MB
 CONTEXT = 24
 _LABELERS = ["strict", "known", "context"]
 _FEATURES = ["form", "known", "context", "digits"]
@@ -198,12 +199,14 @@ def redact(docs: DataFrame) -> DataFrame:
 
     All other columns and rows stay as they are; a null text stays null.
     """
-    spans = personal_spans(docs)
+    spans = written(personal_spans(docs), "spans")
     text = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end")
     reached = F.coalesce(F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     apart = (spans.withColumn("reached", reached).where("end > reached")
              .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
              .agg(F.array_sort(F.collect_list(F.struct(F.greatest("start", "reached").alias("start"), "end", "kind", "reached"))).alias("_spans")))
+    if spans.count() <= BROADCAST_SPANS:
+        apart = F.broadcast(apart)
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))) == F.col("_hash"))
     joined = docs.join(apart, same, "left")
     body = F.array_join(F.transform("_spans", lambda s: F.concat(

@@ -17,14 +17,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from machinewatch.llm import words
 
 SAMPLES = 2
-WORDS_HELD = 400_000
-_SLICE = 2 << 20
+WORDS_HELD = 150_000
+_SLICE = 1 << 19
 _SAMPLED = "doc_id long, sample int, ids binary, log_prob double, score double, inclusion double"
 
 
@@ -355,13 +356,16 @@ def decode(samples: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _lattices(model).pieces
         for batch in batches:
-            ids = [np.frombuffer(x, "<u4") for x in batch.column(0).to_pylist()]
-            joined = np.concatenate(ids) if ids else np.zeros(0, np.int64)
-            size = pieces.lengths[joined]
-            ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int64)]
-            data = pieces.bytes[ranges(pieces.offsets[joined], size)].tobytes()
-            texts = [data[a + 1:b].decode("utf-8") for a, b in zip(ends[:-1], ends[1:])]  # without the space put before
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())], names=[*kept, "text"])
+            column = batch.column(0)
+            at = np.concatenate([[0], np.cumsum(pc.binary_length(column).to_numpy().astype(np.int64))])
+            for lo, hi in words.row_slices(at, _SLICE):
+                joined = np.frombuffer(b"".join(column.slice(lo, hi - lo).to_pylist()), "<u4")
+                size = pieces.lengths[joined]
+                ends = np.concatenate([[0], np.cumsum(size)])[(at[lo:hi + 1] - at[lo]) // 4]
+                data = pieces.bytes[ranges(pieces.offsets[joined], size)].tobytes()
+                texts = [data[a + 1:b].decode("utf-8") for a, b in zip(ends[:-1], ends[1:])]  # without the space put before
+                yield pa.RecordBatch.from_arrays([*(c.slice(lo, hi - lo) for c in batch.columns[1:]), pa.array(texts, pa.string())],
+                                                 names=[*kept, "text"])
 
     schema = samples.drop("ids").schema.add("text", "string")
     return samples.select("ids", *kept).mapInArrow(run, schema)
