@@ -13,13 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal number: sign, digits and point, exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DIGITS_PATTERN = r"^[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def strip_cr(col: Column) -> Column:
     """Remove one trailing carriage return (files written with CRLF)."""
-    return F.regexp_replace(col, r"\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def is_decimal(token: Column) -> Column:
@@ -27,12 +27,6 @@ def is_decimal(token: Column) -> Column:
     return F.coalesce(F.regexp_like(F.trim(token), F.lit(DECIMAL_PATTERN)), F.lit(False))
 
 
-def to_double(token: Column) -> Column:
-    """The token's value, or null when it is not a plain decimal number."""
-    t = F.trim(token)
-    return F.when(is_decimal(token), t.try_cast("double"))
-
-
 def split_fields(line: Column, sep: str) -> Column:
     """Split on a literal one-character separator, keeping empty fields."""
     return F.split(line, "\\t" if sep == "\t" else sep, -1)

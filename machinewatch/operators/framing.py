@@ -102,9 +102,3 @@ def time_axis(samples: DataFrame, duration_s: float = 17.06, value: str = "value
         F.col("sample_idx") * F.lit(float(duration_s)) / (F.col("__n") - 1))
     return samples.join(counts, "capture_id").select(
         "capture_id", "sample_idx", t.alias("t_s"), F.col(value).alias("value"))
-
-
-def rank_within(df: DataFrame, partition: list[str], order: list[str], name: str = "rank") -> DataFrame:
-    """0-based rank inside small partitions (use only where groups are bounded)."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))

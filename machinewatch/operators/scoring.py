@@ -90,8 +90,9 @@ def forest_votes(features: Column, forest: Forest, n_features: int | None = None
 
 
 def forest_prediction(votes: Column) -> Column:
-    """Class with most votes; a tie goes to the smallest class."""
-    return (F.array_position(votes, F.array_max(votes)) - 1).cast("int")
+    """Class with most votes; a tie goes to the smallest class.  Null when every tree abstains."""
+    most = F.array_max(votes)
+    return F.when(most > 0, (F.array_position(votes, most) - 1).cast("int"))
 
 
 def score_forest(df: DataFrame, forest: Forest, n_features: int, features: str = "features",

@@ -38,8 +38,7 @@ def _motor_inputs(spark: SparkSession, data_dir: str, name: str, quarantine: boo
 def _write_split(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = session.output_path(spark, name, "records")
     session.write_table(df, path, partition_by=["split"])
-    out = spark.read.parquet(path)
-    return out.select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def motor_frames(spark: SparkSession, data_dir: str, name: str = "motor_dataset",

@@ -37,7 +37,7 @@ def _null_if_incomplete(features_col: str = "features"):
 def score(spark: SparkSession, data_dir: str, n_features: int = 827) -> DataFrame:
     """Every motor_1s record under every saved linear model of its width."""
     feats = features.spectrum_with_covariates(records.load_records(spark, data_dir, "motor_1s"))
-    chosen = [m for m in _linear(spark, data_dir).values() if m.n_features == n_features]
+    chosen = list(models.load_linear_models(read_table(spark, data_dir, "saved_models"), n_features=n_features).values())
     out = scoring.score_models(feats, chosen, keep=["file_path", "line_no"])
     return out.select("file_path", "line_no", "model_name", "margin", "prediction")
 

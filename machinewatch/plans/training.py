@@ -62,7 +62,8 @@ def _fitted_linear(model, name: str, family: str) -> LinearModel:
 
 
 def _predict_rows(table: DataFrame, model: LinearModel) -> DataFrame:
-    feats = vector_to_array(F.col("features"))
+    is_array = isinstance(table.schema["features"].dataType, T.ArrayType)
+    feats = F.col("features") if is_array else vector_to_array(F.col("features"))
     return table.select("file_path", "line_no", "label", "test_set",
                         scoring.predict(feats, model).cast("int").alias("prediction"))
 
@@ -126,10 +127,12 @@ def train_kernel_svm(spark: SparkSession, data_dir: str, n_components: int = 300
         F.col("label").cast("double").alias("label"),
         array_to_vector(training.random_fourier_features(x, gamma, n_components, seed)).alias("features")),
         "kernel_features").cache()
-    model = training.kernel_svm().fit(feats)
-    pred = model.transform(feats)
-    return pred.agg(F.count(F.lit(1)).alias("n_rows"),
-                    F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+    model = training.kernel_svm(reg_param=1.0 / max(1, feats.count())).fit(feats)
+    report = model.transform(feats).agg(F.count(F.lit(1)).alias("n_rows"),
+                                        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+    report = _materialize(report, "kernel_report")
+    feats.unpersist()
+    return report
 
 
 def save_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -217,21 +220,11 @@ def sweep_iterations(spark: SparkSession, data_dir: str, max_iterations: int = 1
     train = table.where(F.col("split") == "train").cache()
     iterations = list(range(1, max_iterations + 1))
 
-    # L-BFGS is deterministic on the same cached data: a fit capped at k
-    # iterations is the first k steps of the uncapped run, and every cap at
-    # or beyond the step where that run converged gives its coefficients.
-    # So one full fit tells how many distinct fits are needed; those run
-    # concurrently, and the rest reuse the full fit's coefficients exactly.
-    full = training.logistic(0.01, max_iterations).fit(train)
-    converged = min(max_iterations, max(1, full.summary.totalIterations))
-
     def fit(k: int) -> np.ndarray:
         return training.logistic(0.01, k).fit(train).coefficients.toArray()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        early = list(pool.map(fit, range(1, converged)))
-    late = [full.coefficients.toArray()] * (max_iterations - converged + 1)
-    weights = np.vstack(early + late)
+        weights = np.vstack(list(pool.map(fit, iterations)))
     train.unpersist()
     counts = _score_trials(table.where(F.col("split") == "test"), iterations, weights)
     per_set = evaluation.metrics_from_confusion(counts, keep=["iterations", "test_set"])

@@ -16,14 +16,13 @@ write to a machine-local folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.machinewatch.output.dir"
-_MARKER = "_MACHINEWATCH_OUTPUT"
+_MARKER = ".machinewatch-output"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -36,7 +35,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
-    if sc.master.startswith("local"):
+    if sc.master.split("[")[0] == "local":
         local = tempfile.mkdtemp(prefix="machinewatch-ckpt-")
         sc.setCheckpointDir(local)
         return sc.getCheckpointDir() or local
@@ -76,11 +75,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     path cannot wipe unrelated data.
     """
     _guard_overwrite(df.sparkSession, path)
+    _mark(df.sparkSession, path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(path)
-    _mark(df.sparkSession, path)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -90,11 +89,16 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath, jvm
 
 
+def _marker(path: str) -> str:
+    """A file beside the folder, written first, so that a killed write can be repeated."""
+    return path.rstrip("/") + _MARKER
+
+
 def _guard_overwrite(spark: SparkSession, path: str) -> None:
     fs, jpath, jvm = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/" + _MARKER)):
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(_marker(path))):
         return
     if len(fs.listStatus(jpath)) == 0:
         return
@@ -103,18 +107,9 @@ def _guard_overwrite(spark: SparkSession, path: str) -> None:
 
 def _mark(spark: SparkSession, path: str) -> None:
     fs, _, jvm = _hadoop_fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/" + _MARKER), True).close()
+    fs.create(jvm.org.apache.hadoop.fs.Path(_marker(path)), True).close()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
-def ensure_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(path.replace("file:", "")), exist_ok=True)

@@ -2,7 +2,7 @@
 (one row per tree node).
 
 A model is a fixed-size parameter, not data that grows with the input: the
-loaders read the rows of the requested models once, check their size, and
+loaders read the rows of the requested models once and
 return small Python objects that the scoring operators turn into JVM
 column expressions.
 """
@@ -14,11 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bounds on what a loader accepts; models beyond them are not a
-# parameter one ships inside a query plan.
-MAX_LINEAR_WEIGHTS = 1_000_000
-MAX_FOREST_NODES = 200_000
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -44,14 +39,14 @@ class Forest:
         return list(range(max(found) + 1)) if found else []
 
 
-def load_linear_models(saved_models: DataFrame, names: list[str] | None = None) -> dict[str, LinearModel]:
-    """Read linear models by name; raises if one is missing or unusable."""
+def load_linear_models(saved_models: DataFrame, names: list[str] | None = None,
+                       n_features: int | None = None) -> dict[str, LinearModel]:
+    """Read linear models by name or width; raises if one is missing or unusable."""
     rows = saved_models
     if names is not None:
         rows = rows.where(F.col("model_name").isin(*names))
-    size = rows.agg(F.coalesce(F.sum(F.size("weights")), F.lit(0))).first()[0]
-    if size > MAX_LINEAR_WEIGHTS:
-        raise ValueError(f"linear models too large to load: {size} weights")
+    if n_features is not None:
+        rows = rows.where(F.col("n_features") == n_features)
     models = {}
     for r in rows.collect():
         w = r["weights"]
@@ -75,15 +70,12 @@ def load_forest(forest_nodes: DataFrame, name: str, strict: bool = False) -> For
     vote from that tree, and the other trees still vote.
     """
     rows = forest_nodes.where(F.col("model_name") == name)
-    n = rows.count()
-    if n == 0:
-        raise KeyError(f"forest {name} not found")
-    if n > MAX_FOREST_NODES:
-        raise ValueError(f"forest {name} too large to load: {n} nodes")
     forest = Forest(name)
     for r in rows.collect():
         forest.trees.setdefault(r["tree"], {})[r["node"]] = (
             r["feature"], r["split"], r["left_child"], r["right_child"], r["leaf_class"])
+    if not forest.trees:
+        raise KeyError(f"forest {name} not found")
     problem = forest_problem(forest)
     if problem and strict:
         raise ValueError(f"forest {name} is not usable: {problem}")

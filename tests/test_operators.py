@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from machinewatch.functions import moments, spectrum
-from machinewatch.operators import cascade, evaluation, features, framing, labels, scoring
+from machinewatch import session
+from machinewatch.functions import moments, spectrum, tokens
+from machinewatch.operators import cascade, evaluation, features, framing, labels, scoring, training
 from machinewatch.operators.cascade import Stage
 from machinewatch.operators.diagnosis import publish_body
 from machinewatch.sources import captures, messages, records
@@ -319,3 +320,45 @@ def test_forest_votes_and_broken_tree_abstains(spark):
     df = spark.createDataFrame([([0.0],), ([1.0],), ([0.5, 1.0],)], "features array<double>")
     got = [(r["prediction"], r["votes"]) for r in scoring.score_forest(df, f, 1).collect()]
     assert got == [(0, [2, 1]), (1, [0, 2]), (None, None)]
+
+
+def test_message_shapes(spark):
+    # Payloads made up for the test, some of them deliberately broken.
+    def motor(payload):
+        return spark.createDataFrame([(payload,)], "payload string").select(
+            messages.parse_vector(F.col("payload")).alias("p")).first()["p"]["error"]
+
+    assert motor('[{"Msg": "[1, 2.5]"}, 5]') is None
+    for broken in ('[{"Msg": [1, 2]}]', '[{"Msg": 12}]', '[{"Msg": "[1]"}] x', "[]", None):
+        assert motor(broken) == "no_message"
+
+    def press(text):
+        payload = json.dumps([{"Msg": text}])
+        return spark.createDataFrame([(payload,)], "payload string").select(
+            messages.parse_channels(F.col("payload")).alias("p")).first()["p"]
+
+    good = press("{'pvdf1': [.5, 5., +1,], \"pvdf2\": (1, 2), 'pvdf3': [], 'x': [3],}")
+    assert good["error"] is None and good["pvdf1"] == [0.5, 5.0, 1.0] and good["pvdf2"] == [1.0, 2.0] and good["pvdf3"] == []
+    assert press("{'pvdf1': [1], 'pvdf2': [1]}")["error"] == "missing_channel"
+    for broken in ("{'pvdf1': [NaN]}", "{'pvdf1': (1, 2]}", "{'pvdf1': [1]} x", "{'pvdf1': [1, }"):
+        assert press(broken)["error"] == "bad_literal"
+
+
+def test_only_one_carriage_return_is_stripped(spark):
+    row = spark.createDataFrame([("1.5\r\r",)], "t string").select(
+        tokens.strip_cr(F.col("t")).alias("once"), tokens.is_decimal(F.lit("1.5\r")).alias("number")).first()
+    assert row["once"] == "1.5\r" and not row["number"]
+
+
+def test_a_killed_write_can_be_repeated(spark, tmp_path):
+    path = str(tmp_path / "table")
+    with pytest.raises(Exception):
+        session.write_table(spark.range(3).select(F.raise_error(F.lit("stopped")).alias("x")), path)
+    session.write_table(spark.range(3), path)
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_constant_record_gets_a_null_prediction(spark):
+    rows = spark.createDataFrame([([1.0, 1.0, 1.0],), ([1.0, 2.0, 4.0],)], "samples array<double>")
+    model = training.time_svm_model(LinearModel("m", "svm", (1.0,) * 6, 0.0, 0.0))
+    assert [r["prediction"] is None for r in model.transform(rows).collect()] == [True, False]
