@@ -108,14 +108,13 @@ def spectrum_compare(spark: SparkSession, data_dir: str,
                      record_b: tuple[str, int] | None = None, bins: int = 200) -> DataFrame:
     """First ``bins`` normalised magnitudes of two mold records side by side.
 
-    Without explicit records, the first two lines of the first mold test
-    file are compared.
+    A record that is not given is the first or second line of the first mold file.
     """
     recs = _records(spark, data_dir, "mold")
     if record_a is None or record_b is None:
         first = (read_table(spark, data_dir, "record_lines").where(records.set_filter("mold"))
                  .agg(F.min("file_path")).first()[0])
-        record_a, record_b = (first, 0), (first, 1)
+        record_a, record_b = record_a or (first, 0), record_b or (first, 1)
 
     def pick(rec, name):
         one = recs.where((F.col("file_path") == rec[0]) & (F.col("line_no") == rec[1]))

@@ -20,9 +20,10 @@ from machinewatch.sources import messages
 from machinewatch.sources.tables import read_table
 
 
-def _models(spark: SparkSession, data_dir: str):
+def _models(spark: SparkSession, data_dir: str, strict: bool = False):
+    """The models of both machine kinds; with ``strict`` an unusable one stops the job."""
     sm, fn = read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "forest_nodes")
-    return diagnosis.MotorModels.load(sm, fn), diagnosis.PressModels.load(sm, fn)
+    return diagnosis.MotorModels.load(sm, fn, strict), diagnosis.PressModels.load(sm, fn, strict)
 
 
 def lookup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +66,19 @@ def prediction_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _responses(spark, data_dir).select("request_id", "response_message", "time_stamp", "prediction")
 
 
-def publish_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish bodies of the successful responses.  Responses are staged
-    first so the status filter is not pushed into the model expressions."""
+def publish_predictions(spark: SparkSession, data_dir: str,
+                        sink: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Hand the bodies of the successful responses to ``sink`` and return them.
+
+    ``sink`` raises on a failed delivery, which fails the job.  Responses are
+    staged first so the status filter is not pushed into the model expressions.
+    """
     staged = session.new_run_path(spark, "responses")
     _responses(spark, data_dir).write.parquet(staged)
-    return diagnosis.publish_predictions(spark.read.parquet(staged))
+    bodies = diagnosis.publish_predictions(spark.read.parquet(staged))
+    if sink is not None:
+        sink(bodies)
+    return bodies
 
 
 def deliver(bodies: DataFrame, sink: Callable[[DataFrame], None] | None, published_path: str) -> DataFrame:
@@ -97,7 +105,7 @@ def deliver(bodies: DataFrame, sink: Callable[[DataFrame], None] | None, publish
 
 def _service(spark: SparkSession, data_dir: str, kind: str,
              sink: Callable[[DataFrame], None] | None, write: bool) -> DataFrame:
-    motor, press = _models(spark, data_dir)
+    motor, press = _models(spark, data_dir, strict=True)
     requests = read_table(spark, data_dir, "diagnosis_requests").where(F.col("machine_kind") == kind)
     responses = diagnosis.prediction_responses(requests, read_table(spark, data_dir, "sensor_messages"),
                                                motor, press)

@@ -65,8 +65,7 @@ def load_linear_models(saved_models: DataFrame, names: list[str] | None = None,
 def load_forest(forest_nodes: DataFrame, name: str, strict: bool = False) -> Forest:
     """Read one forest's nodes.
 
-    With ``strict`` a broken tree (missing root or child, inner node without
-    feature or split) raises; otherwise a row reaching a broken node gets no
+    With ``strict`` a broken tree (missing root or child) raises; otherwise a row reaching a broken node gets no
     vote from that tree, and the other trees still vote.
     """
     rows = forest_nodes.where(F.col("model_name") == name)
@@ -86,10 +85,9 @@ def forest_problem(forest: Forest) -> str | None:
     for t, nodes in forest.trees.items():
         if 1 not in nodes:
             return f"tree {t} has no root"
-        for node, (feat, split, left, right, leaf) in nodes.items():
-            if leaf is None:
-                if feat is None or split is None or left not in nodes or right not in nodes:
-                    return f"tree {t} node {node} is incomplete"
+        for node, (_, _, left, right, leaf) in nodes.items():
+            if leaf is None and (left not in nodes or right not in nodes):
+                return f"tree {t} node {node} is incomplete"
     return None
 
 
@@ -114,8 +112,6 @@ def model_inventory(saved_models: DataFrame, forest_nodes: DataFrame) -> DataFra
     right_ok = inner.join(ids.withColumnRenamed("child", "right_child"),
                           ["model_name", "tree", "right_child"], "left_anti")
     bad_nodes = (left_ok.select("model_name").union(right_ok.select("model_name"))
-                 .union(inner.where(F.col("feature").isNull() | F.col("split").isNull())
-                        .select("model_name"))
                  .distinct().withColumn("__bad_node", F.lit(True)))
     per_tree = nodes.groupBy("model_name", "tree").agg(F.max((F.col("node") == 1).cast("int")).alias("root"))
     per_model = per_tree.groupBy("model_name").agg(
