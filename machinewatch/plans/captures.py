@@ -60,7 +60,7 @@ def read_single_channel_capture(spark: SparkSession, data_dir: str, write_quaran
 
 def frame_tumbling(spark: SparkSession, data_dir: str, length: int = 1651,
                    max_frames: int | None = 3) -> DataFrame:
-    motor = captures.read_capture(*_inputs(spark, data_dir), "motor")
+    motor = captures.read_capture(*_inputs(spark, data_dir), "motor", max_frames and max_frames * length)
     return framing.frame_tumbling(motor, length, max_frames)
 
 
@@ -76,7 +76,7 @@ def frame_multichannel(spark: SparkSession, data_dir: str, length: int = 10000)
 
 def frame_covariate_means(spark: SparkSession, data_dir: str, length: int = 1651,
                           max_frames: int | None = 3, divisor: float | None = None) -> DataFrame:
-    motor = captures.read_capture(*_inputs(spark, data_dir), "motor")
+    motor = captures.read_capture(*_inputs(spark, data_dir), "motor", max_frames and max_frames * length)
     return framing.frames_with_covariate_means(motor, length, max_frames, divisor).select(
         "capture_id", "frame_idx", "outdoor_temp", "indoor_temp")
 

@@ -22,7 +22,7 @@ MOTOR_FRAME = 1651
 MOTOR_MAX_FRAMES = 3
 
 
-def _motor_inputs(spark: SparkSession, data_dir: str, name: str, quarantine: bool = True):
+def _motor_inputs(spark: SparkSession, data_dir: str, name: str, quarantine: bool = True, first: int | None = None):
     lines, files = read_table(spark, data_dir, "capture_lines"), read_table(spark, data_dir, "capture_files")
     listed = captures.list_captures(files)
     accepted = listed.where((F.col("layout") == "motor") & F.col("accepted"))
@@ -30,7 +30,7 @@ def _motor_inputs(spark: SparkSession, data_dir: str, name: str, quarantine: boo
         session.write_table(captures.quarantined_lines(lines, files, "motor"),
                             session.output_path(spark, name, "quarantine"))
     samples = captures.read_capture(lines, files.join(accepted.select("capture_id"), "capture_id", "left_semi"),
-                                    "motor")
+                                    "motor", first)
     splits = labels.split_by_capture(accepted)
     return samples, splits
 
@@ -43,7 +43,7 @@ def _write_split(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 def motor_frames(spark: SparkSession, data_dir: str, name: str = "motor_dataset",
                  quarantine: bool = True) -> DataFrame:
-    samples, splits = _motor_inputs(spark, data_dir, name, quarantine)
+    samples, splits = _motor_inputs(spark, data_dir, name, quarantine, MOTOR_MAX_FRAMES * MOTOR_FRAME)
     frames = framing.frames_with_covariate_means(samples, MOTOR_FRAME, MOTOR_MAX_FRAMES, MOTOR_FRAME)
     return frames.join(splits, "capture_id").select(
         "split", "capture_id", "frame_idx", "label", "samples", "outdoor_temp", "indoor_temp")
@@ -60,7 +60,7 @@ def build_long_frame_dataset(spark: SparkSession, data_dir: str, length: int = 4
                              divisor: float = 1652, write: bool = True) -> DataFrame:
     """One 4000-sample frame per capture; temperatures are the frame's sums
     divided by ``divisor`` (1652, as the long-frame recordings were built)."""
-    samples, splits = _motor_inputs(spark, data_dir, "long_frame_dataset", quarantine=write)
+    samples, splits = _motor_inputs(spark, data_dir, "long_frame_dataset", write, length)
     frames = framing.frames_with_covariate_means(samples, length, 1, divisor)
     out = frames.join(splits, "capture_id").select(
         "split", "capture_id", "label", "samples", "outdoor_temp", "indoor_temp")
@@ -127,7 +127,8 @@ def export_compact_features(spark: SparkSession, data_dir: str, write: bool = Tr
     """Compact link records of the first three frames of every motor capture,
     written as one comma-joined text line per frame."""
     samples = captures.read_capture(read_table(spark, data_dir, "capture_lines"),
-                                    read_table(spark, data_dir, "capture_files"), "motor")
+                                    read_table(spark, data_dir, "capture_files"), "motor",
+                                    MOTOR_MAX_FRAMES * MOTOR_FRAME)
     frames = framing.frames_with_covariate_means(samples, MOTOR_FRAME, MOTOR_MAX_FRAMES)
     out = compact_frames(frames)
     if not write:

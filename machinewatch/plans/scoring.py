@@ -113,7 +113,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def any_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per motor capture: Normal when any of its first frames is predicted 0."""
-    motor = captures.load_capture(spark, data_dir, "motor")
+    motor = captures.load_capture(spark, data_dir, "motor", 3 * 1651)
     frames = framing.frames_with_covariate_means(motor, 1651, 3)
     feats = frames.select(
         "capture_id", "frame_idx",

@@ -11,14 +11,15 @@ Numbering is the only step that needs order, and one recording may hold a
 large share of all lines.  Instead of one window over a whole capture,
 lines are cut into blocks of ``BLOCK_LINES`` consecutive line numbers:
 
-1. rank lines inside their (capture, block) - every task holds at most one
-   block, whatever the capture's length;
-2. count numbered lines per block (same partitioning, no extra shuffle) and
-   turn the counts into per-block offsets with a window over the small
-   block table;
-3. add the offset to the in-block rank.
-
-Repeated copies of a (capture_id, line_no) are dropped in step 1.
+1. count the distinct line numbers of each (capture, block) with a bitmap
+   that is combined before the shuffle, and turn the counts into per-block
+   offsets with a window over the small block table;
+2. rank lines inside their block - every task holds at most one block,
+   whatever the capture's length - and add the block's offset.
+
+Repeated copies of a (capture_id, line_no) count once.  A reader that needs
+only the first samples keeps just the blocks that hold them, so later lines
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from machinewatch import session
 from machinewatch.functions.tokens import field, is_decimal, split_fields, strip_cr
 from machinewatch.sources.tables import read_table
 
-BLOCK_LINES = 1 << 16
+BLOCK_LINES = 1 << 15  # the positions that one of Spark's bitmaps holds
 
 # Line layouts: layout name -> (separator, header lines, {channel: column}).
 LAYOUTS = {
@@ -82,29 +84,59 @@ def rank_by_blocks(df: DataFrame, group: list[str], order: list[str], out: str,
     )
 
 
-def number_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def number_lines(lines: DataFrame, first: int | None = None, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Add ``sample_idx``: 0-based rank of each line by line_no in its capture.
 
-    Exact copies of a (capture_id, line_no) are collapsed.
+    Exact copies of a (capture_id, line_no) are collapsed.  With ``first``
+    only ranks below it are returned.  The table of needed blocks is then
+    written first, so that the planner knows its size and, where it is small,
+    filters the lines before their shuffle.
     """
-    return rank_by_blocks(lines, ["capture_id"], ["line_no"], "sample_idx", block_lines)
+    keys = ["capture_id", "__block"]
+    blocked = lines.withColumn("__block", F.floor(F.col("line_no") / F.lit(block_lines)))
+    sizes = blocked.groupBy(*keys).agg(
+        F.bitmap_count(F.bitmap_construct_agg(F.pmod("line_no", F.lit(block_lines)))).alias("__size"))
+    before = Window.partitionBy("capture_id").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
+    if first is not None:
+        path = session.new_run_path(lines.sparkSession, "line_blocks")
+        offsets.where(F.col("__offset") < first).write.parquet(path)
+        offsets = lines.sparkSession.read.schema(offsets.schema).parquet(path)
+    in_block = Window.partitionBy(*keys).orderBy("line_no")
+    ranked = (blocked.join(offsets, keys)
+              .withColumn("__previous", F.lag("line_no").over(in_block))
+              .where(F.col("__previous").isNull() | (F.col("__previous") != F.col("line_no")))
+              .withColumn("sample_idx", (F.col("__offset") + F.row_number().over(in_block) - 1).cast("long"))
+              .drop("__block", "__offset", "__previous"))
+    return ranked if first is None else ranked.where(F.col("sample_idx") < first)
+
+
+def data_lines(capture_lines: DataFrame, capture_files: DataFrame, layout: str) -> DataFrame:
+    """Lines of the listed captures of one layout that are neither header nor blank."""
+    listed = capture_files.where(F.col("layout") == layout).select("capture_id")
+    return (
+        capture_lines.join(listed, "capture_id", "left_semi")
+        .where(F.col("line_no") >= LAYOUTS[layout][1])
+        .where(strip_cr(F.col("line")) != "")
+        .select("capture_id", "line_no", "line")
+    )
 
 
-def read_capture(capture_lines: DataFrame, capture_files: DataFrame, layout: str) -> DataFrame:
-    """Sample rows of every listed capture with this layout.
+def first_lines(capture_lines: DataFrame, capture_files: DataFrame, layout: str, first: int) -> DataFrame:
+    """The ``first`` data lines of every listed capture of one layout, as they are."""
+    return number_lines(data_lines(capture_lines, capture_files, layout), first).drop("sample_idx")
+
+
+def read_capture(capture_lines: DataFrame, capture_files: DataFrame, layout: str,
+                 first: int | None = None) -> DataFrame:
+    """Sample rows of every listed capture with this layout, or only the
+    ``first`` ones of each.
 
     Output: capture_id, sample_idx, line_no, one double per channel, valid.
     """
-    sep, header, channels = LAYOUTS[layout]
-    listed = capture_files.where(F.col("layout") == layout).select("capture_id")
-    lines = (
-        capture_lines.join(listed, "capture_id", "left_semi")
-        .where(F.col("line_no") >= header)
-        .select("capture_id", "line_no", strip_cr(F.col("line")).alias("__line"))
-        .where(F.col("__line") != "")
-    )
-    numbered = number_lines(lines)
-    fields = split_fields(F.col("__line"), sep)
+    sep, _, channels = LAYOUTS[layout]
+    numbered = number_lines(data_lines(capture_lines, capture_files, layout), first)
+    fields = split_fields(strip_cr(F.col("line")), sep)
     tokens = {name: field(fields, col) for name, col in channels.items()}
     ok = None
     for tok in tokens.values():
@@ -157,9 +189,9 @@ def list_captures(capture_files: DataFrame) -> DataFrame:
     )
 
 
-def load_capture(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
+def load_capture(spark: SparkSession, data_dir: str, layout: str, first: int | None = None) -> DataFrame:
     return read_capture(read_table(spark, data_dir, "capture_lines"),
-                        read_table(spark, data_dir, "capture_files"), layout)
+                        read_table(spark, data_dir, "capture_files"), layout, first)
 
 
 def validate_all_layouts(capture_lines: DataFrame, capture_files: DataFrame) -> DataFrame:
