@@ -1,13 +1,11 @@
-"""Compact link records of arriving capture files.
-
-Capture files land whole in a folder.  The file source reads each new file
-as one row (``wholetext``), the first frame is cut inside the row (no
-grouping, no state), and the compact tokens are computed in the same Arrow
-batch as the frame's spectrum.  Output goes to a checkpointed file sink,
-so a restart neither loses nor repeats a file.
-
-Each file is read by one task, so a capture file must fit in a task's
-memory; split very long recordings into files upstream.
+"""Compact link records of motor captures, as their lines arrive.
+
+Each micro-batch keeps the first lines of every capture it touches, joins
+them with those kept before, and computes the compact record of the
+capture's first frame.  Later lines are dropped before any shuffle, so no
+task ever holds a whole recording.  Both tables have a folder per batch that
+a replayed batch writes again, so a restart neither loses nor repeats a
+capture, and lines that arrive in a later file still count.
 """
 
 from __future__ import annotations
@@ -15,53 +13,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from machinewatch.functions import spectrum
-from machinewatch.functions.tokens import field, is_decimal, split_fields
-
-FRAME = 1651
-
+from machinewatch import session
+from machinewatch.operators import framing
+from machinewatch.plans.datasets import MOTOR_FRAME, compact_frames
+from machinewatch.sources import captures
+from machinewatch.sources.tables import SCHEMAS, read_table
 
-def first_frame_tokens(files: DataFrame, root: str, frame: int = FRAME) -> DataFrame:
-    """files: rows of ``value`` (whole file text) and ``path``.  Output:
-    capture_id (path below ``root``), tokens; files whose first frame is
-    incomplete or invalid give no row."""
-    root = root.rstrip("/") + "/"
-    path = F.url_decode(F.col("path"))
-    capture_id = F.substring_index(path, root, -1)
-    lines = F.split(F.col("value"), r"\r\n|\r|\n", -1)
-    data = F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(1))), lambda ln: ln != "")
-    head = F.slice(data, 1, frame)
 
-    def channel(i: int):
-        return F.transform(head, lambda ln: F.when(is_decimal(field(split_fields(ln, "\t"), i)),
-                                                   F.trim(field(split_fields(ln, "\t"), i)).try_cast("double")))
+def current_tokens(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest compact record of each capture whose first frame is complete and valid."""
+    path = f"{out_dir}/tokens"
+    if not session.path_exists(spark, path):
+        return spark.createDataFrame([], "capture_id string, tokens array<string>")
+    latest = F.max(F.struct("batch_id", "tokens"))
+    return spark.read.parquet(path).groupBy("capture_id").agg(latest.alias("r")).select(
+        "capture_id", F.col("r.tokens").alias("tokens")).where("tokens is not null")
 
-    df = files.select(capture_id.alias("capture_id"), channel(1).alias("v"), channel(2).alias("o"),
-                      channel(3).alias("i"))
-    ok = (F.size("v") == frame) & F.forall(F.concat("v", "o", "i"), lambda x: x.isNotNull())
-    df = df.where(ok).select(
-        "capture_id", "v",
-        (F.aggregate("o", F.lit(0.0), lambda a, x: a + x) / frame).alias("outdoor_temp"),
-        (F.aggregate("i", F.lit(0.0), lambda a, x: a + x) / frame).alias("indoor_temp"))
-    return df.select("capture_id", spectrum.compact_tokens(F.slice("v", 1, frame - 1), F.col("outdoor_temp"),
-                                                           F.col("indoor_temp")).alias("tokens"))
 
+def start(lines: DataFrame, listing: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Start the query over a stream of capture lines; returns the ``StreamingQuery``.
 
-def start_compact_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                         motor_listing: DataFrame | None = None, available_now: bool = True):
-    """Start the stream from ``landing`` into a parquet sink at ``out_dir``.
-
-    ``motor_listing`` (capture_id of motor captures) restricts the stream to
-    motor files with a stream-static join; without it every file is taken
-    as a motor capture.
+    ``listing`` names the captures with their layout; only motor captures count.
     """
-    files = (spark.readStream.format("text").option("wholetext", True)
-             .option("recursiveFileLookup", True).load(landing)
-             .select("value", F.col("_metadata.file_path").alias("path")))
-    out = first_frame_tokens(files, landing)
-    if motor_listing is not None:
-        out = out.join(motor_listing.select("capture_id"), "capture_id", "left_semi")
-    writer = (out.writeStream.format("parquet").option("path", out_dir)
-              .option("checkpointLocation", checkpoint))
+    spark = listing.sparkSession
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        kept = f"{out_dir}/first_lines/batch_id={batch_id}"
+        captures.first_lines(batch, listing, "motor", MOTOR_FRAME).write.mode("overwrite").parquet(kept)
+        touched = spark.read.parquet(kept).select("capture_id").distinct()
+        known = spark.read.parquet(f"{out_dir}/first_lines").join(touched, "capture_id", "left_semi")
+        samples = captures.read_capture(known, listing, "motor", MOTOR_FRAME)
+        frames = framing.frames_with_covariate_means(samples, MOTOR_FRAME, 1)
+        touched.join(compact_frames(frames), "capture_id", "left").select("capture_id", "tokens") \
+            .write.mode("overwrite").parquet(f"{out_dir}/tokens/batch_id={batch_id}")
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def stream_capture_compact_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the stream over all available capture lines and return each motor
+    capture's compact record.  A given ``out_dir`` continues an earlier run."""
+    out_dir = (out_dir or session.new_run_path(spark, "capture_stream")).rstrip("/")
+    # A glob naming exactly the table's file lets the file source watch it.
+    lines = spark.readStream.schema(SCHEMAS["capture_lines"]).parquet(f"{data_dir.rstrip('/')}/capture_lines.parque[t]")
+    start(lines, read_table(spark, data_dir, "capture_files"), out_dir, f"{out_dir}/_checkpoint").awaitTermination()
+    return current_tokens(spark, out_dir)

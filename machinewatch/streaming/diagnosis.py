@@ -2,16 +2,16 @@
 
 Messages arrive as files of the sensor-message table.  Each message is
 diagnosed on its own (a stateless projection with the compiled models);
-the verdict of a (machine, second) is that of its first message - lowest
-seq, then lowest msg_id - so a streaming ``min`` over a struct keeps it:
-a lower-seq message arriving late replaces the verdict, and repeated
-deliveries change nothing.
-
-Each micro-batch emits the keys whose verdict changed (update mode).
-``foreachBatch`` writes them into the batch's own folder of the verdict
-change table (replayed batches overwrite their folder, so a restart never
-duplicates) and publishes them.  The current verdict per key is the lowest
-(seq, msg_id) over the change table.  Progress lives in the checkpoint.
+the verdict of a (machine, second) is that of its first message: lowest
+seq, then lowest msg_id.
+
+Each micro-batch writes its first verdict per key into its own folder of the
+change table; a replayed batch writes that folder again.  The current verdict
+per key is the lowest (seq, msg_id) over the change table, so a lower-seq
+message arriving late replaces the verdict, repeated deliveries change
+nothing, and the query itself keeps no state.  Verdicts that became current
+are published, unless the table of published verdicts already holds them.
+Progress lives in the checkpoint.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from machinewatch.sources import messages as msgs
 from machinewatch.sources.tables import SCHEMAS, read_table
 
 _KEY = ["machine_id", "second"]
+_PUBLISHED = "machine_id string, second long, msg_id long, body string"
 
 
 def message_stream(spark: SparkSession, path: str, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -71,24 +72,36 @@ def current_verdicts(spark: SparkSession, changes_path: str) -> DataFrame:
 
 def start(verdicts: DataFrame, out_dir: str, checkpoint: str,
           publish: Callable[[DataFrame], None] | None = None, available_now: bool = True):
-    """Start the upserting query; returns the ``StreamingQuery``."""
+    """Start the upserting query; returns the ``StreamingQuery``.
+
+    ``publish`` receives machine_id, second, msg_id and body, and raises when
+    the delivery fails.  The first three identify a verdict: a run stopped
+    between the delivery and its record delivers the batch again, and the
+    receiver can tell by them.
+    """
     spark = verdicts.sparkSession
     changes_path = out_dir.rstrip("/") + "/changes"
-    outbox = out_dir.rstrip("/") + "/published"
+    published = out_dir.rstrip("/") + "/published"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.select(*_KEY, "seq", "msg_id", "state", "machine_kind")
         folder = f"{changes_path}/batch_id={batch_id}"
-        staged.write.mode("overwrite").parquet(folder)
+        first_verdicts(batch).write.mode("overwrite").parquet(folder)
         saved = spark.read.parquet(folder)
-        bodies = saved.where(F.col("state").isNotNull()).select(
-            *_KEY, "msg_id", diagnosis.publish_body(F.col("state"), F.col("second")).alias("body"))
+        span = saved.agg(F.min("second"), F.max("second")).first()
+        known = spark.read.parquet(changes_path).where(F.col("second").between(*span))
+        current = first_verdicts(known).select(*_KEY, "msg_id")
+        fresh = saved.where(F.col("state").isNotNull()).join(current, [*_KEY, "msg_id"], "left_semi")
+        if session.path_exists(spark, published):
+            fresh = fresh.join(spark.read.schema(_PUBLISHED).parquet(published), [*_KEY, "msg_id"], "left_anti")
+        staged = session.new_run_path(spark, "verdicts")
+        fresh.select(*_KEY, "msg_id", diagnosis.publish_body(F.col("state"), F.col("second")).alias("body")) \
+            .write.parquet(staged)
+        bodies = spark.read.schema(_PUBLISHED).parquet(staged)
         if publish is not None:
             publish(bodies)
-        bodies.write.mode("overwrite").json(f"{outbox}/batch_id={batch_id}")
+        bodies.write.mode("append").parquet(published)
 
-    writer = (first_verdicts(verdicts).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(upsert))
+    writer = verdicts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

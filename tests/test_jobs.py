@@ -17,6 +17,7 @@ from machinewatch.plans import scoring as sc
 from machinewatch.plans import serving as sv
 from machinewatch.plans import training as tr
 from machinewatch.sources import records
+from machinewatch.streaming import captures as sl
 from machinewatch.streaming import diagnosis as sd
 
 
@@ -128,6 +129,54 @@ def test_stream_restart_changes_nothing(spark, sf001, tmp_path):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+def test_failed_delivery_fails_the_job(spark, sf001):
+    def refuse(bodies):
+        raise ConnectionError("made-up failure")
+
+    with pytest.raises(ConnectionError):
+        sv.publish_predictions(spark, sf001, sink=refuse)
+
+
+@pytest.mark.parametrize("run", [sd.stream_motor_diagnosis, sd.stream_press_diagnosis])
+def test_late_and_replayed_messages(spark, sf001, tmp_path, run):
+    kind = "motor" if run is sd.stream_motor_diagnosis else "press"
+    folder, out = tmp_path / "tables", str(tmp_path / "out")
+    for name in ("saved_models", "forest_nodes"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(folder / f"{name}.parquet"))
+    good = spark.read.parquet(f"{sf001}/sensor_messages.parquet").where(F.col("machine_kind") == kind).limit(1).drop("msg_id", "seq", "second")
+    sent = []
+
+    def arrive(*messages):
+        for msg_id, second, seq in messages:
+            good.select(F.lit(msg_id).cast("long").alias("msg_id"), F.lit(second).cast("long").alias("second"),
+                        F.lit(seq).cast("int").alias("seq"), "*").write.mode("append").parquet(str(folder / "sensor_messages.parquet"))
+        rows = run(spark, str(folder), out_dir=out, publish=lambda b: sent.extend((r["second"], r["msg_id"]) for r in b.collect()))
+        return {r["second"]: r["msg_id"] for r in rows.collect()}
+
+    assert arrive((10, 1, 5), (11, 2, 5), (10, 1, 5)) == {1: 10, 2: 11}
+    assert sorted(sent) == [(1, 10), (2, 11)]
+    assert arrive((9, 1, 4), (12, 2, 6)) == {1: 9, 2: 11}  # a lower seq arrives late, a higher one changes nothing
+    assert sorted(sent) == [(1, 9), (1, 10), (2, 11)]
+    commits = sorted((tmp_path / "out" / "_checkpoint" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    commits[-1].unlink()  # as if stopped before the batch was committed: it runs again
+    (commits[-1].parent / f".{commits[-1].name}.crc").unlink(missing_ok=True)
+    assert arrive() == {1: 9, 2: 11}
+    assert sorted(sent) == [(1, 9), (1, 10), (2, 11)]
+
+
+def test_capture_stream_equals_batch_export_after_a_restart(spark, sf001, tmp_path):
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    spark.read.parquet(f"{sf001}/capture_files.parquet").write.parquet(f"{folder}/capture_files.parquet")
+    lines = spark.read.parquet(f"{sf001}/capture_lines.parquet")
+    late = (F.col("line_no") < 700) & (F.crc32("capture_id") % 2 == 0)  # half of the captures get their beginning later
+    for part in (~late, late):
+        lines.where(part).write.mode("append").parquet(f"{folder}/capture_lines.parquet")
+        got = sl.stream_capture_compact_features(spark, folder, out).collect()
+    batch = ds.export_compact_features(spark, sf001, write=False).where("frame_idx = 0").collect()
+    assert len(got) == len(batch) > 0
+    assert {r["capture_id"]: r["tokens"] for r in got} == {r["capture_id"]: r["tokens"] for r in batch}
+
+
 def test_quality_report_counts_every_listed_file(spark, sf001):
     report = cap.capture_quality_report(spark, sf001)
     files = spark.read.parquet(f"{sf001}/capture_files.parquet")

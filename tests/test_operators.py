@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from machinewatch import session
 from machinewatch.functions import moments, spectrum, tokens
-from machinewatch.operators import cascade, evaluation, features, framing, labels, scoring, training
+from machinewatch.operators import cascade, diagnosis, evaluation, features, framing, labels, scoring, training
 from machinewatch.operators.cascade import Stage
 from machinewatch.operators.diagnosis import publish_body
 from machinewatch.sources import captures, messages, records
-from machinewatch.sources.models import LinearModel
+from machinewatch.sources.models import Forest, LinearModel
 
 
 def one(spark, arr):
@@ -139,6 +139,24 @@ def test_block_ranking_matches_a_window(spark):
     assert [got[("small", n)] for n in (1, 5, 9)] == [0, 1, 2]
 
 
+def test_line_numbers_match_a_window(spark):
+    # Made-up lines with gaps over several blocks, and a repeated copy.
+    rows = [("big", n, "x") for n in range(0, 3000, 3)] + [("small", n, "y") for n in (5, 1, 9)] + [("big", 300, "x")]
+    df = spark.createDataFrame(rows, "capture_id string, line_no long, line string").repartition(6)
+    expected = {("big", n): n // 3 for n in range(0, 3000, 3)} | {("small", 1): 0, ("small", 5): 1, ("small", 9): 2}
+    for first in (None, 1, 2, 100, 5000):
+        got = captures.number_lines(df, first, block_lines=64).collect()
+        assert len({(r["capture_id"], r["line_no"]) for r in got}) == len(got)
+        assert {(r["capture_id"], r["line_no"]): r["sample_idx"] for r in got} == {
+            k: v for k, v in expected.items() if first is None or v < first}
+
+
+def test_first_lines_drop_later_blocks_before_the_shuffle(spark):
+    df = spark.range(5000).select(F.lit("a").alias("capture_id"), F.col("id").alias("line_no"), F.lit("x").alias("line"))
+    plan = captures.number_lines(df, 10, block_lines=64)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and plan.index("Window") < plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_capture_reader_rules(spark):
     # Made-up capture lines: header, CRLF, blank line, trailing tab, bad tokens.
     lines = [(0, "No.\tV\tO\tI\r"), (1, "1\t0.5\t20\t40\r"), (2, ""), (3, "2\t1_0\t20\t40"),
@@ -303,6 +321,45 @@ def test_request_seconds_and_first_message(spark):
     assert got == {1: (42, 9, "lower id"), 2: (None, None, None), 3: (None, None, None), 4: (7, None, None)}
 
 
+def stump(name, low, high, width_feature=0):
+    return Forest(name, {0: {1: (width_feature, 0.5, 2, 3, None), 2: (None, None, None, None, low),
+                             3: (None, None, None, None, high)}})
+
+
+def test_responses_of_every_method_and_status(spark):
+    # Made-up models that look at the first value alone, and made-up messages.
+    def linear(name, width, threshold=0.0, family="svm"):
+        return LinearModel(name, family, (1.0,) + (0.0,) * (width - 1), 0.0, threshold)
+
+    motor = diagnosis.MotorModels([linear(f"lr{i}", 827, 0.5, "logistic") for i in range(3)], linear("svm", 827), stump("f", 0, 2))
+    press = diagnosis.PressModels(linear("mold", 824), stump("g", 0, 1))
+
+    def vector(x, n=827):
+        return json.dumps([{"Msg": str([float(x)] + [0.0] * (n - 1))}])
+
+    def channels(x):
+        return json.dumps([{"Msg": str({"pvdf1": [1.0], "pvdf2": [float(x)] + [0.0] * 823, "pvdf3": [1.0]})}])
+
+    msgs = [(1, "motor", "m", 1, 0, vector(-1)), (2, "motor", "m", 2, 0, vector(1)), (3, "motor", "m", 3, 0, vector(1, 5)),
+            (4, "motor", "m", 4, 0, "broken"), (5, "press", "p", 1, 0, channels(0)), (6, "press", "p", 2, 0, channels(1))]
+    asked = [("motor", "m", "1", "SVM", "Normal|unNormal"), ("motor", "m", "2", "SVM", "Normal|unNormal"),
+             ("motor", "m", "1", "LogisticRegression", "Normal"), ("motor", "m", "2", "LogisticRegression", "Rag"),
+             ("motor", "m", "1", "random_forest", "Normal"), ("motor", "m", "2", "random_forest", "TwoBolt"),
+             ("press", "p", "1", "random_forest", "stop"), ("press", "p", "2", "random_forest", "empty_punch"),
+             ("motor", "m", "3", "SVM", None), ("motor", "m", "4", "SVM", None), ("motor", "m", "1", "other", None),
+             ("press", "p", "1", "SVM", None), ("motor", "m", "x", "SVM", ""), ("motor", "m", "9", "SVM", ""), ("lathe", "m", "1", "SVM", "")]
+    req = spark.createDataFrame([(i, *a[:4]) for i, a in enumerate(asked)],
+                                "request_id long, machine_kind string, machine_id string, second_text string, method string")
+    msg = spark.createDataFrame(msgs, "msg_id long, machine_kind string, machine_id string, second long, seq int, payload string")
+    rows = {r["request_id"]: r for r in diagnosis.prediction_responses(req, msg, motor, press).collect()}
+    assert len(rows) == len(asked)
+    for i, a in enumerate(asked):
+        status = {None: "prediction error.", "": "request error."}.get(a[4], "Success.")
+        assert (rows[i]["response_message"], rows[i]["time_stamp"]) == (status, a[2])
+        assert rows[i]["prediction"] in (a[4].split("|") if a[4] else ["None"])
+    assert rows[0]["prediction"] != rows[1]["prediction"]
+
+
 def test_publish_body_round_trip(spark):
     body = spark.createDataFrame([("Normal", 7)], "state string, second long").select(
         publish_body(F.col("state"), F.col("second"))).first()[0]
@@ -312,7 +369,6 @@ def test_publish_body_round_trip(spark):
 
 
 def test_forest_votes_and_broken_tree_abstains(spark):
-    from machinewatch.sources.models import Forest
     # Made-up forest: two sound stumps and one tree whose right child is missing.
     f = Forest("f", {0: {1: (0, 0.5, 2, 3, None), 2: (None, None, None, None, 0), 3: (None, None, None, None, 1)},
                      1: {1: (0, 0.5, 2, 3, None), 2: (None, None, None, None, 0), 3: (None, None, None, None, 1)},
