@@ -20,10 +20,10 @@ from machinewatch.sources import messages
 from machinewatch.sources.tables import read_table
 
 
-def _models(spark: SparkSession, data_dir: str, strict: bool = False):
-    """The models of both machine kinds; with ``strict`` an unusable one stops the job."""
+def _models(spark: SparkSession, data_dir: str, required: str | None = None):
+    """The models of both machine kinds; an unusable one of the ``required`` kind stops the job."""
     sm, fn = read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "forest_nodes")
-    return diagnosis.MotorModels.load(sm, fn, strict), diagnosis.PressModels.load(sm, fn, strict)
+    return diagnosis.MotorModels.load(sm, fn, required == "motor"), diagnosis.PressModels.load(sm, fn, required == "press")
 
 
 def lookup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def deliver(bodies: DataFrame, sink: Callable[[DataFrame], None] | None, publish
 
 def _service(spark: SparkSession, data_dir: str, kind: str,
              sink: Callable[[DataFrame], None] | None, write: bool) -> DataFrame:
-    motor, press = _models(spark, data_dir, strict=True)
+    motor, press = _models(spark, data_dir, required=kind)
     requests = read_table(spark, data_dir, "diagnosis_requests").where(F.col("machine_kind") == kind)
     responses = diagnosis.prediction_responses(requests, read_table(spark, data_dir, "sensor_messages"),
                                                motor, press)

@@ -15,7 +15,7 @@ from machinewatch.operators import cascade, diagnosis, evaluation, features, fra
 from machinewatch.operators.cascade import Stage
 from machinewatch.operators.diagnosis import publish_body
 from machinewatch.sources import captures, messages, records
-from machinewatch.sources.models import Forest, LinearModel
+from machinewatch.sources.models import Forest, LinearModel, load_forest
 
 
 def one(spark, arr):
@@ -378,6 +378,15 @@ def test_forest_votes_and_broken_tree_abstains(spark):
     assert got == [(0, [2, 1]), (1, [0, 2]), (None, None)]
 
 
+def test_a_required_forest_must_be_whole(spark):
+    # Made-up forest whose root lacks its right child.
+    nodes = spark.createDataFrame([("f", 0, 1, 0, 0.5, 2, None, None), ("f", 0, 2, None, None, None, None, 1)],
+                                  "model_name string, tree int, node int, feature int, split double, left_child int, right_child int, leaf_class int")
+    assert load_forest(nodes, "f").classes == [0, 1]
+    with pytest.raises(ValueError, match="not usable"):
+        load_forest(nodes, "f", strict=True)
+
+
 def test_message_shapes(spark):
     # Payloads made up for the test, some of them deliberately broken.
     def motor(payload):
