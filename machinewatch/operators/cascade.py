@@ -3,8 +3,8 @@ and a fallback state.
 
 A row leaves at the first stage whose prediction equals that stage's exit
 class; rows that leave no stage get the fallback state at the last stage.
-The chain is one ``CASE WHEN``: later models are evaluated only for rows
-that are still undecided, every row is kept, and nothing shuffles.
+All models score a row in one pass and a ``CASE WHEN`` picks its exit, so
+every row is kept and nothing shuffles.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ class Stage:
 def cascade_columns(features: Column, stages: list[Stage], fallback: str) -> tuple[Column, Column]:
     """(state, exit_stage) columns; both null when a row cannot be scored."""
     width = stages[0].model.n_features
-    preds = [scoring.predict(features, s.model) for s in stages]
+    margins = scoring.margins(features, [s.model for s in stages])
+    preds = [scoring.predict_from_margin(F.get(margins, i), s.model) for i, s in enumerate(stages)]
     state = exit_stage = None
     for i, (s, p) in enumerate(zip(stages, preds), start=1):
         hit = p == F.lit(float(s.exit_class))

@@ -1,10 +1,8 @@
-"""Scoring with saved linear models and random forests, as column expressions.
+"""Scoring with saved linear models and random forests.
 
-A linear model becomes ``aggregate(zip_with(features, weights, *)) +
-intercept`` with the weights as a literal array; a forest becomes one
-nested ``CASE WHEN`` per tree.  Both run inside whole-stage codegen with
-no Python on the executors, and several models score the same rows in one
-projection.
+Margins and votes are computed a batch at a time (see
+``functions.classifiers``); classes are named from them by plain column
+expressions.  Several models score the same rows in one pass.
 """
 
 from __future__ import annotations
@@ -12,20 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from machinewatch.functions.classifiers import linear_margins, tree_votes
 from machinewatch.sources.models import Forest, LinearModel
 
 
-def margin(features: Column, model: LinearModel) -> Column:
-    """w . x + b, or null when the width differs from the model's.
-
-    ``zip_with`` pads the shorter array with nulls, so a width mismatch (or
-    a null feature) makes the sum null by itself.  The features are
-    referenced once, which keeps plans small when Catalyst inlines the
-    expression into filters.
-    """
-    w = F.array(*[F.lit(v) for v in model.weights])
-    dot = F.aggregate(F.zip_with(features, w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    return dot + F.lit(model.intercept)
+def margins(features: Column, models: list[LinearModel]) -> Column:
+    """Array of w . x + b per model; null where the width differs or a feature is null."""
+    return linear_margins(features, [m.weights for m in models], [m.intercept for m in models])
 
 
 def predict_from_margin(m: Column, model: LinearModel) -> Column:
@@ -39,54 +30,27 @@ def predict_from_margin(m: Column, model: LinearModel) -> Column:
 
 
 def predict(features: Column, model: LinearModel) -> Column:
-    return predict_from_margin(margin(features, model), model)
+    return predict_from_margin(F.get(margins(features, [model]), 0), model)
 
 
 def score_models(df: DataFrame, models: list[LinearModel], features: str = "features",
                  keep: list[str] | None = None) -> DataFrame:
     """One row per input row and model: model_name, margin, prediction."""
     keep = keep if keep is not None else [c for c in df.columns if c != features]
-    scored = F.array(*[
-        F.struct(F.lit(m.name).alias("model_name"), margin(F.col(features), m).alias("margin"))
-        for m in models
-    ])
-    by_name = {m.name: m for m in models}
-    out = df.select(*keep, F.explode(scored).alias("__s")).select(
-        *keep, F.col("__s.model_name").alias("model_name"), F.col("__s.margin").alias("margin"))
+    names = F.array(*[F.lit(m.name) for m in models])
+    out = df.select(*keep, F.posexplode(margins(F.col(features), models)).alias("__model", "margin")).select(
+        *keep, F.get(names, "__model").alias("model_name"), "margin")
     pred = None
     for m in models:
-        p = predict_from_margin(F.col("margin"), by_name[m.name])
+        p = predict_from_margin(F.col("margin"), m)
         pred = F.when(F.col("model_name") == m.name, p) if pred is None else pred.when(
             F.col("model_name") == m.name, p)
     return out.withColumn("prediction", pred)
 
 
-def _tree_expr(nodes: dict, node: int | None, features: Column) -> Column:
-    """Nested CASE WHEN of one tree; a broken node gives no vote (null)."""
-    if node is None or node not in nodes:
-        return F.lit(None).cast("int")
-    feat, split, left, right, leaf = nodes[node]
-    if leaf is not None:
-        return F.lit(int(leaf))
-    if feat is None or split is None:
-        return F.lit(None).cast("int")
-    return F.when(F.get(features, int(feat)) <= F.lit(float(split)), _tree_expr(nodes, left, features)) \
-        .otherwise(_tree_expr(nodes, right, features))
-
-
-def forest_votes(features: Column, forest: Forest, n_features: int | None = None) -> Column:
+def forest_votes(features: Column, forest: Forest, n_features: int) -> Column:
     """votes[c] = number of trees voting class c (null on a width mismatch)."""
-    trees = F.array(*[_tree_expr(nodes, 1, features) for _, nodes in sorted(forest.trees.items())])
-    # A null vote (a tree that abstains) matches no class index below.
-    classes = forest.classes
-    # One pass over the tree votes: the per-tree expressions are evaluated
-    # once, as the argument of the fold, and counted into a class array.
-    zeros = F.array(*[F.lit(0) for _ in classes])
-    votes = F.aggregate(trees, zeros, lambda acc, v: F.transform(
-        acc, lambda x, i: F.when(i == v, x + 1).otherwise(x)))
-    if n_features is None:
-        return votes
-    return F.when(F.size(features) == n_features, votes)
+    return tree_votes(features, [nodes for _, nodes in sorted(forest.trees.items())], len(forest.classes), n_features)
 
 
 def forest_prediction(votes: Column) -> Column:
@@ -99,5 +63,4 @@ def score_forest(df: DataFrame, forest: Forest, n_features: int, features: str =
                  keep: list[str] | None = None) -> DataFrame:
     keep = keep if keep is not None else [c for c in df.columns if c != features]
     scored = df.select(*keep, forest_votes(F.col(features), forest, n_features).alias("votes"))
-    return scored.select(*keep, forest_prediction(F.col("votes")).alias("prediction"),
-                         F.col("votes").cast("array<int>").alias("votes"))
+    return scored.select(*keep, forest_prediction(F.col("votes")).alias("prediction"), "votes")

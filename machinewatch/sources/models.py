@@ -3,8 +3,8 @@
 
 A model is a fixed-size parameter, not data that grows with the input: the
 loaders read the rows of the requested models once and
-return small Python objects that the scoring operators turn into JVM
-column expressions.
+return small Python objects that the scoring operators send to the
+executors.
 """
 
 from __future__ import annotations
