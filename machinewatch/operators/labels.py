@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from machinewatch import session
 from machinewatch.sources.captures import rank_by_blocks
 
 # State names of the motor classes, as the serving forest spells them.
@@ -37,17 +38,26 @@ def split_by_capture(captures: DataFrame, train_fraction_num: int = 3, train_fra
     """Per class with n captures ordered by capture_id, the first
     floor(3n/4) are ``train`` and the rest ``test``.
 
-    The window runs over the capture listing (one row per file), never over
-    samples or frames.
+    The listing is written in ranges of (label, capture_id).  A capture's rank
+    is its place in its range plus the size of the ranges before, so no task
+    holds a whole class.
     """
-    w = Window.partitionBy("label").orderBy("capture_id")
-    wn = Window.partitionBy("label")
-    ranked = captures.select("capture_id", "label",
-                             (F.row_number().over(w) - 1).alias("__r"),
-                             F.count(F.lit(1)).over(wn).alias("__n"))
+    spark = captures.sparkSession
+    ranged = captures.select("capture_id", "label").repartitionByRange("label", "capture_id").withColumn(
+        "__range", F.spark_partition_id())
+    path = session.new_run_path(spark, "captures_by_class")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
+    sizes = ranged.groupBy("label", "__range").agg(F.count(F.lit(1)).alias("__size"))
+    of_class = Window.partitionBy("label")
+    before = of_class.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("label", "__range", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__before"),
+                           F.sum("__size").over(of_class).alias("__n"))
+    place = F.row_number().over(Window.partitionBy("label", "__range").orderBy("capture_id")) - 1
     cut = F.floor(F.col("__n") * train_fraction_num / train_fraction_den)
-    return ranked.select("capture_id", "label",
-                         F.when(F.col("__r") < cut, F.lit("train")).otherwise(F.lit("test")).alias("split"))
+    return ranged.withColumn("__place", place).join(offsets, ["label", "__range"]).select(
+        "capture_id", "label",
+        F.when(F.col("__before") + F.col("__place") < cut, F.lit("train")).otherwise(F.lit("test")).alias("split"))
 
 
 def split_random(records: DataFrame, train_share: float = 0.8, seed: int = 42,

@@ -20,10 +20,8 @@ from machinewatch.sources import messages
 from machinewatch.sources.tables import read_table
 
 
-def _models(spark: SparkSession, data_dir: str, required: str | None = None):
-    """The models of both machine kinds; an unusable one of the ``required`` kind stops the job."""
-    sm, fn = read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "forest_nodes")
-    return diagnosis.MotorModels.load(sm, fn, required == "motor"), diagnosis.PressModels.load(sm, fn, required == "press")
+def _model_tables(spark: SparkSession, models_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, models_dir, "saved_models"), read_table(spark, models_dir, "forest_nodes")
 
 
 def lookup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,17 +45,18 @@ def _looked_up(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 
 def diagnose_motor(spark: SparkSession, data_dir: str) -> DataFrame:
-    motor, _ = _models(spark, data_dir)
+    motor = diagnosis.MotorModels.load(*_model_tables(spark, data_dir))
     return diagnosis.diagnose_motor(_looked_up(spark, data_dir, "motor"), motor).select("request_id", "state")
 
 
 def diagnose_press(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, press = _models(spark, data_dir)
+    press = diagnosis.PressModels.load(*_model_tables(spark, data_dir))
     return diagnosis.diagnose_press(_looked_up(spark, data_dir, "press"), press).select("request_id", "state")
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    motor, press = _models(spark, data_dir)
+    tables = _model_tables(spark, data_dir)
+    motor, press = diagnosis.MotorModels.load(*tables), diagnosis.PressModels.load(*tables)
     return diagnosis.prediction_responses(read_table(spark, data_dir, "diagnosis_requests"),
                                           read_table(spark, data_dir, "sensor_messages"), motor, press)
 
@@ -103,9 +102,8 @@ def deliver(bodies: DataFrame, sink: Callable[[DataFrame], None] | None, publish
     return batch
 
 
-def _service(spark: SparkSession, data_dir: str, kind: str,
-             sink: Callable[[DataFrame], None] | None, write: bool) -> DataFrame:
-    motor, press = _models(spark, data_dir, required=kind)
+def _answer(spark: SparkSession, data_dir: str, kind: str, motor: diagnosis.MotorModels | None,
+            press: diagnosis.PressModels | None, sink: Callable[[DataFrame], None] | None, write: bool) -> DataFrame:
     requests = read_table(spark, data_dir, "diagnosis_requests").where(F.col("machine_kind") == kind)
     responses = diagnosis.prediction_responses(requests, read_table(spark, data_dir, "sensor_messages"),
                                                motor, press)
@@ -123,13 +121,23 @@ def _service(spark: SparkSession, data_dir: str, kind: str,
     return spark.read.parquet(resp_path)
 
 
-def motor_diagnosis_service(spark: SparkSession, data_dir: str,
-                            sink: Callable[[DataFrame], None] | None = None, write: bool = True) -> DataFrame:
-    """Answer every motor request and publish each successful verdict once."""
-    return _service(spark, data_dir, "motor", sink, write)
+def motor_diagnosis_service(spark: SparkSession, data_dir: str, sink: Callable[[DataFrame], None] | None = None,
+                            write: bool = True, models_dir: str | None = None) -> DataFrame:
+    """Answer every motor request and publish each successful verdict once.
+
+    ``models_dir`` holds the tables saved_models and forest_nodes, by default
+    the data folder.  A missing or unusable model stops the job at its start.
+    """
+    motor = diagnosis.MotorModels.load(*_model_tables(spark, models_dir or data_dir), strict=True)
+    return _answer(spark, data_dir, "motor", motor, None, sink, write)
 
 
-def press_diagnosis_service(spark: SparkSession, data_dir: str,
-                            sink: Callable[[DataFrame], None] | None = None, write: bool = True) -> DataFrame:
-    """Answer every press request (pvdf2 only) and publish successful verdicts once."""
-    return _service(spark, data_dir, "press", sink, write)
+def press_diagnosis_service(spark: SparkSession, data_dir: str, sink: Callable[[DataFrame], None] | None = None,
+                            write: bool = True, models_dir: str | None = None) -> DataFrame:
+    """Answer every press request (pvdf2 only) and publish successful verdicts once.
+
+    ``models_dir`` is as for motors; it may be the ``serving`` folder that
+    ``press_model_job`` writes.
+    """
+    press = diagnosis.PressModels.load(*_model_tables(spark, models_dir or data_dir), strict=True)
+    return _answer(spark, data_dir, "press", None, press, sink, write)

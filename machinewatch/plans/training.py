@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from machinewatch import session
 from machinewatch.functions import spectrum
 from machinewatch.operators import evaluation, scoring, training
-from machinewatch.sources import records
+from machinewatch.sources import models, records
 from machinewatch.sources.models import LinearModel
 from machinewatch.sources.tables import read_table
 
@@ -135,34 +135,40 @@ def train_kernel_svm(spark: SparkSession, data_dir: str, n_components: int = 300
     return report
 
 
+def _save_time_svm(spark: SparkSession, data_dir: str, path: str) -> tuple[DataFrame, LinearModel]:
+    """Fit and save the time-feature SVM; returns the feature table and the reloaded classifier.
+
+    Fails unless the reloaded pipeline has the same feature settings and
+    predicts every test record as before, from the features already written.
+    """
+    table, lin = _train_time_svm(spark, data_dir)
+    training.save_pipeline(training.time_svm_model(lin), path)
+    features, scorer = training.load_pipeline(path).stages
+    if (features.getInputCol(), features.getOutputCol()) != ("samples", "features"):
+        raise RuntimeError("the reloaded model has other feature settings")
+    test = table.where(F.col("split") == "test")
+    again = scorer.linear_model()
+    differ = test.where(~scoring.predict(F.col("features"), lin).eqNullSafe(scoring.predict(F.col("features"), again))).count()
+    if differ:
+        raise RuntimeError(f"reloaded model disagrees on {differ} test records")
+    return table, again
+
+
 def save_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Fit the time-feature SVM, save it as a pipeline (feature stage plus
     scorer), reload it and check that it predicts every test record
     identically."""
-    table, lin = _train_time_svm(spark, data_dir)
-    model = training.time_svm_model(lin)
     path = path or session.output_path(spark, "models", "time_svm")
-    training.save_pipeline(model, path)
-    reloaded = training.load_pipeline(path)
-    recs = _split_files(records.valid(_parsed(spark, data_dir, "motor_bin")), ["train.txt"], TEST_FILES)
-    test = recs.where(F.col("split") == "test").select("file_path", "line_no", "samples")
-    a = model.transform(test).select("file_path", "line_no", F.col("prediction").alias("a"))
-    b = reloaded.transform(test).select("file_path", "line_no", F.col("prediction").alias("b"))
-    differ = a.join(b, ["file_path", "line_no"], "full").where(~F.col("a").eqNullSafe(F.col("b"))).count()
-    if differ:
-        raise RuntimeError(f"reloaded model disagrees on {differ} test records")
-    return spark.createDataFrame([("time_svm", path, 6)], "model_name string, model_path string, n_features int")
+    _, lin = _save_time_svm(spark, data_dir, path)
+    return spark.createDataFrame([("time_svm", path, lin.n_features)], "model_name string, model_path string, n_features int")
 
 
 def train_time_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read motor_bin, time features once, train the SVM, evaluate it on the
-    five test files, save it, and write the metrics report."""
+    """Read motor_bin, time features once, train the SVM, save it, evaluate
+    the saved model on the five test files, and write the metrics report."""
     parsed = _parsed(spark, data_dir, "motor_bin")
     session.write_table(records.quarantined(parsed), session.output_path(spark, "time_svm_job", "quarantine"))
-    saved = save_model(spark, data_dir, session.output_path(spark, "time_svm_job", "model"))
-    model = training.load_pipeline(saved.first()["model_path"])
-    lin = model.stages[-1].linear_model()
-    table = _time_feature_table(spark, data_dir)
+    table, lin = _save_time_svm(spark, data_dir, session.output_path(spark, "time_svm_job", "model"))
     scored = _predict_rows(table.where(F.col("split") == "test"), lin)
     report = evaluation.multi_set_metrics(scored, "test_set", 1)
     path = session.output_path(spark, "time_svm_job", "metrics")
@@ -268,7 +274,11 @@ def temperature_svm_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def press_model_job(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Train the press forest (3 classes) and the punch/empty-punch SVM on
     pvdf2 records, save both, write the SVM's metrics and return the
-    forest's confusion matrix on test.txt."""
+    forest's confusion matrix on test.txt.
+
+    Both are also written as the tables saved_models and forest_nodes in the
+    job's ``serving`` folder, from which the press service can load them.
+    """
     table = _press_table(spark, data_dir)
     train, test = table.where(F.col("split") == "train"), table.where(F.col("split") == "test")
     rf = training.forest(seed=seed).fit(train)
@@ -281,6 +291,8 @@ def press_model_job(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFr
     base = session.output_path(spark, "press_model_job")
     training.save_pipeline(PipelineModel(stages=[rf]), base + "/forest")
     training.save_pipeline(PipelineModel(stages=[training.scorer_for(lin)]), base + "/svm")
+    session.write_table(models.linear_model_rows(spark, [lin], "press", base + "/svm"), base + "/serving/saved_models.parquet")
+    session.write_table(models.forest_rows(spark, base + "/forest", "mold_random_forest"), base + "/serving/forest_nodes.parquet")
     svm_rows = _predict_rows(two(test).withColumn("test_set", F.lit("test")), lin)
     session.write_table(evaluation.binary_metrics(svm_rows), base + "/svm_metrics")
     pred = rf.transform(test).select("label", F.col("prediction").cast("int").alias("prediction"))

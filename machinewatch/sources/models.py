@@ -10,10 +10,13 @@ executors.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from machinewatch.sources.tables import SAVED_MODELS
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -81,6 +84,31 @@ def load_forest(forest_nodes: DataFrame, name: str, strict: bool = False) -> For
     return forest
 
 
+def linear_model_rows(spark: SparkSession, models: list[LinearModel], machine_kind: str, path: str) -> DataFrame:
+    """Fitted linear models as rows of the saved_models table."""
+    saved_at = datetime.now(timezone.utc).replace(tzinfo=None)
+    return spark.createDataFrame([(m.name, m.family, machine_kind, m.n_features, list(m.weights), m.intercept,
+                                   m.threshold, path, saved_at) for m in models], SAVED_MODELS)
+
+
+def forest_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The forest of a saved pipeline (its only stage) as rows of the forest_nodes table.
+
+    Each tree votes for the class that its leaf predicts.
+    """
+    node = F.col("nodeData")
+    inner = node.getField("leftChild") >= 0
+    split = node.getField("split")
+    return spark.read.parquet(f"{path}/stages/*/data").select(
+        F.lit(name).alias("model_name"), F.col("treeID").cast("int").alias("tree"),
+        (node.getField("id") + 1).cast("int").alias("node"),
+        F.when(inner, split.getField("featureIndex")).cast("int").alias("feature"),
+        F.when(inner, F.get(split.getField("leftCategoriesOrThreshold"), 0)).alias("split"),
+        F.when(inner, node.getField("leftChild") + 1).cast("int").alias("left_child"),
+        F.when(inner, node.getField("rightChild") + 1).cast("int").alias("right_child"),
+        F.when(~inner, node.getField("prediction")).cast("int").alias("leaf_class"))
+
+
 def forest_problem(forest: Forest) -> str | None:
     for t, nodes in forest.trees.items():
         if 1 not in nodes:
