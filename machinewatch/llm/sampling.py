@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from machinewatch.llm import words
 
 SAMPLES = 2
-WORDS_HELD = 150_000
+WORDS_HELD = 300_000
 _SLICE = 1 << 19
 _SAMPLED = "doc_id long, sample int, ids binary, log_prob double, score double, inclusion double"
 
@@ -152,7 +152,8 @@ class WordLattices:
         log = np.concatenate([self.pieces.log_prob[np.concatenate(piece)], size[len(size) - len(alone):] * self.pieces.log_prob[self.pieces.byte_ids[0]]])
         piece = np.concatenate([*piece, first_id])
         left = last - node  # characters up to the word's end
-        order = np.lexsort((-target, source, left[source]))
+        longest = self.pieces.longest
+        order = np.argsort((left[source] * len(at) + source) * (longest + 1) + longest - (target - source))  # last nodes first, longest piece first
         source, target, piece, size, log = (x[order] for x in (source, target, piece, size, log))
         begins = np.flatnonzero(np.diff(source, prepend=-1))
         mass = np.zeros(len(at) + 1)
