@@ -70,7 +70,7 @@ def publish_predictions(spark: SparkSession, data_dir: str,
     """Hand the bodies of the successful responses to ``sink`` and return them.
 
     ``sink`` raises on a failed delivery, which fails the job.  Responses are
-    staged first so the status filter is not pushed into the model expressions.
+    staged first, so that the status filter does not score them twice.
     """
     staged = session.new_run_path(spark, "responses")
     _responses(spark, data_dir).write.parquet(staged)
