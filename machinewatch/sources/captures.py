@@ -24,6 +24,8 @@ are never shuffled.
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,6 +86,26 @@ def rank_by_blocks(df: DataFrame, group: list[str], order: list[str], out: str,
     )
 
 
+def read_capture_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All text files below a folder as capture lines: capture_id, line_no, line.
+
+    capture_id is the file's path below the folder.  Large files are read in
+    parts by several tasks.  line_no starts at 0 and rises through the file; it
+    may jump where a part begins, since a part numbers its lines from its
+    position in bytes, which no line before it can reach.
+    """
+    part = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__start")]
+    lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+             .select(*part, F.monotonically_increasing_id().alias("__row"), F.col("value").alias("line")))
+    first = lines.groupBy("__file", "__start").agg(F.min("__row").alias("__first"))
+    root = unquote(urlparse(folder).path).rstrip("/") + "/"
+    path = F.url_decode(F.replace("__file", F.lit("+"), F.lit("%2B")))
+    # A later part owns the lines that begin after its first byte.
+    number = F.col("__start") + (F.col("__start") > 0).cast("long") + F.col("__row") - F.col("__first")
+    return lines.join(first, ["__file", "__start"]).select(
+        F.substring(path, F.instr(path, root) + len(root), F.length(path)).alias("capture_id"), number.alias("line_no"), "line")
+
+
 def number_lines(lines: DataFrame, first: int | None = None, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Add ``sample_idx``: 0-based rank of each line by line_no in its capture.
 

@@ -169,6 +169,29 @@ def test_capture_reader_rules(spark):
                    (4, 7, -0.2, True)]
 
 
+def test_capture_files_are_read_in_parts(spark, tmp_path):
+    long = ["counter\tv\to\ti\r"] + ["" if i % 7 == 0 else f"{i}\t{i / 2}\t1\t2\r" for i in range(3000)]
+    files = {"plant 1/motor/a+b [1].tsv": long, "plant 1/motor/blank.tsv": [""] * 9000, "c.tsv": ["counter", "0\t1.5\t2\t3"]}
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes("".join(line + "\n" for line in lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        read = captures.read_capture_files(spark, str(tmp_path))
+        got = {}
+        for r in sorted(read.collect(), key=lambda r: (r.capture_id, r.line_no)):
+            got.setdefault(r.capture_id, []).append(r)
+        listing = spark.createDataFrame([(name, "motor") for name in files], "capture_id string, layout string")
+        samples = captures.read_capture(read, listing, "motor").where("capture_id like 'plant%'").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {name: [r.line for r in rows] for name, rows in got.items()} == files
+    for rows in got.values():
+        assert rows[0].line_no == 0 and len({r.line_no for r in rows}) == len(rows)
+    kept = [i for i in range(3000) if i % 7]
+    assert sorted((r.sample_idx, r.vibration) for r in samples) == [(n, i / 2) for n, i in enumerate(kept)]
+
+
 def test_record_parsing_rules(spark):
     lines = [(0, "1,2,3\r"), (1, "0\t4\t5\t"), (2, ""), (3, "1,2"), (4, "1,NaN,3"), (5, "1.5,2,3"),
              (6, "2,0.5f,1")]
