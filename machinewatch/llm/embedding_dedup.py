@@ -1,13 +1,16 @@
-"""Near-duplicate vectors by NN-descent.
-
-A forest of random projections gives every vector a first list of neighbours.
-Each round then compares the neighbours of every vector with one another and
-keeps the improvements.  Links are the neighbours above the threshold.  Where
-a list may be too short for all links of its vector, it is enlarged to the
-whole component: members are sorted by their angle to the component's mean
-into blocks, and angle bounds settle most pairs of blocks without comparing
-vectors.  A brute-force audit of some vectors measures the recall, adds what it
-finds, and starts another round with new projections while links are missing.
+"""Near-duplicate vectors by the signs of random projections.
+
+Vectors are dealt into buckets by the sides of random planes on which they lie,
+many times over with new planes.  All vectors of a bucket are compared, however
+many there are, so a link is missed only if no deal puts its two vectors into
+one bucket.  The number of deals follows from the angle of the threshold and
+keeps that chance below one in 10,000 for every link, whatever else is in the
+data.  A first pass compares blocks of each bucket; a second one compares the
+rest of the buckets that took several blocks, except within components already
+found, so large groups of copies stay cheap.  The links of a vector are then
+counted within its component: members are sorted by their angle to the
+component's mean into blocks, and angle bounds settle most pairs of blocks
+without comparing vectors.
 """
 
 from __future__ import annotations
@@ -19,21 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from machinewatch.llm.graph import connected_components
+from machinewatch.llm.graph import connected_components, spanning_links
 from machinewatch.llm.storage import written
 
 THRESHOLD = 0.95
-NEIGHBOURS = 8
-TREES = 16
-LEAF = 128
-ROUNDS = 2
+MISSED = 1e-4  # chance that a link at the threshold shares no bucket
+COPY_COST = 4000  # comparisons that take as long as dealing a vector once more
+SAMPLE = 1000
 BLOCK = 1024
-PIVOT_MEMBERS = 48
-AUDITED = 1000  # vectors compared with all others, at most 1,000 times the vector's size to each task
-RECALL = 0.995
-AUDITS = 3
 
-_EDGES = "a long, b long, cosine double"
+_EDGES = "a long, b long"
+_DEALT = "deal int, bucket long, component long, vec_id long, v binary"
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -69,91 +68,112 @@ def unit_vectors(embeddings: DataFrame, vector: str = "embedding") -> DataFrame:
     return rows.mapInArrow(scale, "vec_id long, v binary").dropDuplicates(["vec_id"])
 
 
-def _closest(ids: np.ndarray, v: np.ndarray, k: int, floor: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The ``k`` nearest others of each row among the rows, where better than its ``floor``."""
+def deals(vectors: DataFrame, n: int) -> tuple[int, int]:
+    """The cheapest number of planes, and how often to deal so that no more than ``MISSED`` of the links are lost."""
+    sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(1, n // SAMPLE))) == 0).select("v").limit(2 * SAMPLE).toArrow()
+    if sample.num_rows < 2:
+        return 0, 1
+    v = _matrix(sample.column("v").combine_chunks())
     cosine = v @ v.T
-    cosine[ids[:, None] == ids[None, :]] = -2
-    k = min(k, len(ids) - 1)
-    if k < 1:
-        return ids[:0], ids[:0], np.zeros(0)
-    near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-    best = np.take_along_axis(cosine, near, axis=1)
-    good = best > (-1.5 if floor is None else floor[:, None])
-    return np.repeat(ids, k).reshape(-1, k)[good], ids[near][good], best[good]
-
-
-def forest_neighbours(vectors: DataFrame, n: int, seed: int) -> DataFrame:
-    """First neighbours: vectors sorted by the signs of random projections, compared within short stretches."""
-    bits = max(1, int(np.ceil(np.log2(max(2, n / LEAF * 2)))))
-
+    together = 1 - np.arccos(np.clip(cosine[cosine < THRESHOLD], -1, 1)) / np.pi
+    share = len(together) / cosine.size
+    linked = 1 - np.arccos(THRESHOLD) / np.pi
+    best = (float(COPY_COST + n), 0, 1)
+    for planes in range(1, 40):
+        times = int(np.ceil(np.log(MISSED) / np.log1p(-linked**planes)))
+        met = n * share * (together**planes).mean() if len(together) else 0.0
+        best = min(best, (times * (COPY_COST + met), planes, times))
+    return best[1:]
+
+
+def deal(members: DataFrame, planes: int, times: int) -> DataFrame:
+    """Every vector (component, vec_id, v) once for each deal, with its bucket."""
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            v = _matrix(batch.column(1))
-            planes = np.random.default_rng(seed).normal(size=(v.shape[1], TREES * (bits + 1)))
-            side = (v @ planes).reshape(len(v), TREES, bits + 1)
-            leaf = ((side[:, :, :bits] > 0) @ (1 << np.arange(bits)))
-            for tree in range(TREES):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(v), tree, np.int32)), pa.array(leaf[:, tree].astype(np.int64)), pa.array(side[:, tree, bits]),
-                     *batch.columns], names=["tree", "leaf", "place", "vec_id", "v"])
+            v = _matrix(batch.column(2))
+            normals = np.random.default_rng(0).normal(size=(v.shape[1], times * planes))
+            bucket = ((v @ normals).reshape(len(v), times, planes) > 0) @ (1 << np.arange(planes))
+            for i in range(times):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(v), i, np.int32)), pa.array(bucket[:, i].astype(np.int64)), *batch.columns],
+                                                 names=["deal", "bucket", "component", "vec_id", "v"])
+
+    return members.select("component", "vec_id", "v").mapInArrow(project, _DEALT)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo in range(0, len(batch), LEAF):
-                part = batch.slice(lo, LEAF)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in _closest(part.column(0).to_numpy(), _matrix(part.column(1)), NEIGHBOURS // 2)],
-                    names=["a", "b", "cosine"])
-
-    placed = written(vectors.mapInArrow(project, "tree int, leaf long, place double, vec_id long, v binary"), "forest")
-    return (placed.repartitionByRange("tree", "leaf", "place").sortWithinPartitions("tree", "leaf", "place")
-            .select("vec_id", "v").mapInArrow(compare, _EDGES))
-
-
-def _best(edges: DataFrame) -> DataFrame:
-    """The nearest neighbours of each vector, and all its links."""
-    ranked = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).groupBy("a").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("cosine", "b")), asc=False), 1, NEIGHBOURS).alias("near"))
-    return ranked.select("a", F.explode("near").alias("e")).select("a", F.col("e.b").alias("b"), F.col("e.cosine").alias("cosine"))
-
-
-def descend(graph: DataFrame, vectors: DataFrame) -> DataFrame:
-    """One round of NN-descent: compare the neighbours of each vector, in both directions, with one another."""
-    floor = graph.groupBy("a").agg(F.when(F.count("*") >= NEIGHBOURS, F.min("cosine")).otherwise(-1.5).alias("floor"))
-    both = graph.select("a", "b").unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    size = both.groupBy("a").agg(F.ceil(F.count("*") / PIVOT_MEMBERS).alias("parts"))
-    members = vectors.join(floor, vectors["vec_id"] == floor["a"]).select("vec_id", "v", "floor")
-    groups = (both.join(size, "a").withColumn("part", F.pmod(F.xxhash64("b"), "parts"))
-              .join(members, F.col("b") == F.col("vec_id")).groupBy("a", "part")
-              .agg(F.collect_list(F.struct("vec_id", "v", "floor")).alias("m")).select("m.vec_id", "m.v", "m.floor"))
 
+def _bucket_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``BLOCK`` sorted rows, each from one bucket."""
+    deal_, bucket = (batch.column(i).to_numpy() for i in range(2))
+    starts = np.flatnonzero(np.append(True, (np.diff(deal_) != 0) | (np.diff(bucket) != 0))) if len(batch) else []
+    for lo, hi in zip(starts, np.append(starts[1:], len(batch))):
+        for at in range(lo, hi, BLOCK):
+            yield batch.slice(at, min(BLOCK, hi - at))
+
+
+def links_in_blocks(dealt: DataFrame) -> DataFrame:
+    """Links within blocks of each bucket, one row per block: deal, bucket, a, b (spanning links)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, v, floors = (c.values for c in batch.columns)
-            at = batch.column(0).offsets.to_numpy()
-            ids, v, floors = ids.to_numpy(), _matrix(v), floors.to_numpy()
-            found = [_closest(ids[lo:hi], v[lo:hi], NEIGHBOURS, floors[lo:hi]) for lo, hi in zip(at[:-1], at[1:]) if hi > lo + 1]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["a", "b", "cosine"])
+            for part in _bucket_blocks(batch):
+                ids, v = part.column(3).to_numpy(), _matrix(part.column(4))
+                a, b = spanning_links(ids, ids, v @ v.T >= THRESHOLD)
+                yield pa.RecordBatch.from_pydict({
+                    "deal": pa.array([part.column(0)[0].as_py()], pa.int32()), "bucket": [part.column(1)[0].as_py()],
+                    "a": pa.array([a], pa.list_(pa.int64())), "b": pa.array([b], pa.list_(pa.int64()))})
 
-    return written(_best(graph.unionByName(groups.mapInArrow(compare, _EDGES))), "graph")
+    order = ["deal", "bucket", F.xxhash64("deal", "vec_id")]
+    return written(dealt.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .mapInArrow(compare, "deal int, bucket long, a array<long>, b array<long>"), "compared")
 
 
-def audit(vectors: DataFrame, n: int, seed: int) -> DataFrame:
-    """All links of some vectors, found by comparing them with every vector."""
-    sample = vectors.where(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(max(1, n // AUDITED))) == 0).limit(2 * AUDITED).toArrow()
-    ids, v = sample.column("vec_id").to_numpy(), _matrix(sample.column("v").combine_chunks()) if sample.num_rows else None
+def links_between_blocks(dealt: DataFrame) -> DataFrame:
+    """Links between the components that share a bucket, all members compared: a, b (components)."""
+    def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _bucket_blocks(batch):
+                component = part.column(2).to_numpy()
+                yield pa.RecordBatch.from_pydict({
+                    "deal": pa.array([part.column(0)[0].as_py()], pa.int32()), "bucket": [part.column(1)[0].as_py()],
+                    "block": [part.column(3)[0].as_py()], "low": [int(component[0])], "high": [int(component[-1])],
+                    "ids": [component.tobytes()], "v": [b"".join(part.column(4).to_pylist())]})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch) and len(ids):
-                own, cosine = batch.column(0).to_numpy(), _matrix(batch.column(1)) @ v.T
-                i, j = np.nonzero((cosine >= THRESHOLD) & (own[:, None] != ids[None, :]))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[j]), pa.array(own[i]), pa.array(cosine[i, j])], names=["a", "b", "cosine"])
-
-    return written(vectors.mapInArrow(compare, _EDGES), "audit")
+            for i in range(len(batch)):
+                ids, ids_2, v, v_2 = (batch.column(k)[i].as_py() for k in range(4))
+                ids, ids_2 = np.frombuffer(ids, np.int64), np.frombuffer(ids_2, np.int64)
+                v, v_2 = np.frombuffer(v, np.float64).reshape(len(ids), -1), np.frombuffer(v_2, np.float64).reshape(len(ids_2), -1)
+                a, b = spanning_links(ids, ids_2, v @ v_2.T >= THRESHOLD)
+                apart = a != b
+                yield pa.RecordBatch.from_arrays([pa.array(a[apart]), pa.array(b[apart])], names=["a", "b"])
+
+    order = ["deal", "bucket", "component", "vec_id"]
+    blocks = written(dealt.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        block, "deal int, bucket long, block long, low long, high long, ids binary, v binary"), "buckets")
+    key = ["deal", "bucket"]
+    heads = blocks.select(*key, "block", "low", "high")
+    pairs = (heads.join(heads.select(*key, *[F.col(c).alias(f"{c}_2") for c in ("block", "low", "high")]), key)
+             .where("block <= block_2 and least(low, low_2) < greatest(high, high_2)").select(*key, "block", "block_2"))
+    side = blocks.select(*key, "block", "ids", "v")
+    return written(pairs.join(side, [*key, "block"]).join(side.select(*key, *[F.col(c).alias(f"{c}_2") for c in ("block", "ids", "v")]), [*key, "block_2"])
+                   .select("ids", "ids_2", "v", "v_2").mapInArrow(compare, _EDGES).distinct(), "between")
+
+
+def components(vectors: DataFrame) -> DataFrame:
+    """The component of every linked vector: id, component."""
+    planes, times = deals(vectors, vectors.count())
+    compared = links_in_blocks(deal(vectors.withColumn("component", F.col("vec_id")), planes, times))
+    groups = connected_components(compared.select(F.explode(F.arrays_zip("a", "b")).alias("e")).select("e.a", "e.b"))
+    several = written(compared.groupBy("deal", "bucket").count().where("count > 1").select("deal", "bucket"), "several")
+    if several.isEmpty():
+        return groups
+    groups = written(groups, "groups")
+    members = vectors.join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left").withColumn("component", F.coalesce("component", "vec_id"))
+    between = links_between_blocks(deal(members, planes, times).join(several, ["deal", "bucket"], "left_semi"))
+    if between.isEmpty():
+        return groups
+    return connected_components(between.unionByName(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
 
 def count_links(groups: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -240,26 +260,7 @@ def vector_groups(embeddings: DataFrame, vector: str = "embedding") -> DataFrame
     ignored.
     """
     vectors = written(unit_vectors(embeddings, vector), "vectors")
-    n = vectors.count()
-    links = None
-    for seed in range(AUDITS):
-        graph = written(_best(forest_neighbours(vectors, n, seed)), "graph")
-        for _ in range(ROUNDS):
-            graph = descend(graph, vectors)
-        found = graph.where(F.col("cosine") >= THRESHOLD).select("a", "b")
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links)
-        audited = audit(vectors, n, seed)
-        missing = (audited.join(groups.select(F.col("id").alias("a"), F.col("component").alias("one")), "a", "left")
-                   .join(groups.select(F.col("id").alias("b"), F.col("component").alias("two")), "b", "left")
-                   .where("one is null or two is null or one <> two"))
-        lost = missing.count()
-        if not lost:
-            break
-        links = links.unionByName(audited.select("a", "b"))
-        groups = connected_components(links)
-        if lost <= (1 - RECALL) * audited.count():
-            break
+    groups = written(components(vectors), "components")
     counts = count_links(groups, vectors)
     return (embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
             .join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left").join(counts, "vec_id", "left")

@@ -1,7 +1,8 @@
-"""Connected components of links, found by Spark joins alone."""
+"""Connected components of links."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = written(small.select(F.col("e.a").alias("a"), F.col("e.low").alias("b")).where("a <> b").distinct(), "links")
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+
+
+def spanning_links(one: np.ndarray, two: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the same ids as the matrix ``linked`` between ``one`` and ``two``, at most one for each row and column."""
+    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    linked = linked[np.ix_(rows, columns)]
+    label, last = np.arange(len(rows)), None
+    across = np.zeros(len(columns), np.int64)
+    while len(rows) and (last is None or (label != last).any()):
+        last = label
+        across = np.where(linked, label[:, None], len(rows)).min(axis=0)
+        label = np.where(linked, across[None, :], len(rows)).min(axis=1)
+    return np.concatenate([one[rows], two[columns]]), np.concatenate([one[rows][label], one[rows][across]])

@@ -122,6 +122,22 @@ def test_vector_groups_match_brute_force(spark, empty):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(1000, 1004))
 
 
+@pytest.mark.parametrize("large", [0])
+def test_groups_of_many_copies_link(spark, large):
+    """Pairs of groups at a cosine of 0.97, each of 20 almost equal vectors, beside a large group and many others."""
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(60_000, 32))
+    for i in range(0, 2000, 40):
+        one, other = vectors[i] / np.linalg.norm(vectors[i]), vectors[i + 1]
+        other = other - (other @ one) * one
+        edited = 0.97 * one + np.sqrt(1 - 0.97**2) * other / np.linalg.norm(other)
+        vectors[i:i + 40] = np.repeat([one, edited], 20, axis=0) + rng.normal(size=(40, 32)) * 1e-5
+    vectors[2000:2000 + large] = vectors[2000] + rng.normal(size=(large, 32)) * 1e-3
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.vector_groups(rows).where("vec_id < 2000").collect()}
+    assert all(found[i] == (39, i // 40 * 40) for i in range(2000))
+
+
 def test_lines_go_and_come_back(spark):
     line = "A line that several documents hold, long enough to count"
     rows = [(i, f"own {i}\n  {line.upper() if i % 2 else line} \nend") for i in range(6)] + [(6, None), (7, line + "\n" + line)]
