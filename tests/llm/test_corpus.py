@@ -122,7 +122,7 @@ def test_vector_groups_match_brute_force(spark, empty):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(1000, 1004))
 
 
-@pytest.mark.parametrize("large", [0])
+@pytest.mark.parametrize("large", [0, 20_000])
 def test_groups_of_many_copies_link(spark, large):
     """Pairs of groups at a cosine of 0.97, each of 20 almost equal vectors, beside a large group and many others."""
     rng = np.random.default_rng(5)
