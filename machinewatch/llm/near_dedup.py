@@ -6,7 +6,9 @@ register keeps the first point that falls on it.  Two registers agree with
 probability equal to the weighted Jaccard similarity.  Documents that agree on
 a band of registers become candidates of their neighbours in the sorted band
 and of its first member, so a large group costs a number of pairs linear in
-its size.  Candidates are verified on their whole texts.
+its size.  Candidates are verified on their whole texts.  Where a band still
+holds several groups after that, as in a family of texts on one template, all
+its members of different groups are compared.
 """
 
 from __future__ import annotations
@@ -20,12 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from machinewatch.llm import words
-from machinewatch.llm.graph import connected_components
+from machinewatch.llm.graph import connected_components, spanning_links
 from machinewatch.llm.storage import ids_for_join, written
 
 RUN = 5
 SIMILARITY = 0.8
 BANDS = 16
+COMPARED = 3  # members of a band that the sorted neighbours and the first one pair completely
+BLOCK = 256
+BLOCK_BYTES = 8 << 20
+COLUMNS = 8192
 ROWS = 4
 REGISTERS = BANDS * ROWS
 LEAST_ESTIMATE = 0.5  # six standard errors below the threshold
@@ -241,6 +247,101 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILAR
             .select("a", "b", "one", "two").mapInArrow(verify, "a long, b long"))
 
 
+def shared_items(one: np.ndarray, size: np.ndarray, two: np.ndarray, size_2: np.ndarray) -> np.ndarray:
+    """How many items each set of ``one`` shares with each of ``two``; the sets stand one after another."""
+    common = np.intersect1d(one, two)
+    shared = np.zeros((len(size), len(size_2)))
+    sides = []
+    for items, n in ((one, size), (two, size_2)):
+        held = np.flatnonzero(np.isin(items, common))
+        column = np.searchsorted(common, items[held])
+        order = np.argsort(column, kind="stable")
+        sides.append((np.repeat(np.arange(len(n)), n)[held][order], column[order], len(n)))
+    for lo in range(0, len(common), COLUMNS):
+        dense = []
+        for row, column, n in sides:
+            a, b = np.searchsorted(column, (lo, lo + COLUMNS))
+            part = np.zeros((n, min(COLUMNS, len(common) - lo)), np.float32)
+            part[row[a:b], column[a:b] - lo] = 1
+            dense.append(part)
+        shared += dense[0] @ dense[1].T
+    return shared
+
+
+def run_sets(docs: DataFrame) -> DataFrame:
+    """The runs of words of each document as 64-bit items, a repeated run as several: doc_id, items."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buf, offsets = words.text_buffers(batch.column(1))
+            for lo, hi in words.row_slices(offsets):
+                at = offsets[lo:hi + 1]
+                row, runs, count = counted(*word_runs(buf[at[0]:at[-1]], at - at[0]))
+                again = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                items = words.mix(np.repeat(runs, count) + again.astype(np.uint64) * _salt(3))
+                ends = np.cumsum(np.bincount(np.repeat(row, count), minlength=hi - lo))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(lo, hi - lo), pa.array([x.tobytes() for x in np.split(items, ends[:-1])], pa.binary())],
+                    names=["doc_id", "items"])
+
+    return docs.mapInArrow(run, "doc_id long, items binary")
+
+
+def links_in_crowded_bands(signed: DataFrame, links: DataFrame, docs: DataFrame) -> DataFrame:
+    """All links that ``links`` and the pairs within shared bands give, as spanning links: a, b."""
+    groups = connected_components(links).withColumnRenamed("id", "doc_id")
+    rows = (signed.select("doc_id", F.posexplode("bands").alias("band", "key")).join(groups, "doc_id", "left")
+            .select("band", "key", F.coalesce("component", "doc_id").alias("component"), "doc_id"))
+    key = ["band", "key"]
+    crowded = written(rows.groupBy(*key).agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+                      .where((F.col("n") > COMPARED) & (F.col("low") < F.col("high"))).select(*key), "crowded")
+    if crowded.isEmpty():
+        return links
+    members = written(rows.join(crowded, key, "left_semi"), "members")
+    needed = ids_for_join(members.select("doc_id").distinct(), "crowded_ids")
+    sets = written(run_sets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+                            .join(needed, "doc_id", "left_semi")), "items")
+
+    def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            band, hashed, component, doc = (batch.column(i).to_numpy() for i in range(4))
+            items = batch.column(4).to_pylist()
+            size = np.array([len(x) // 8 for x in items])
+            offsets = np.append(0, np.cumsum(size * 8))
+            starts = np.flatnonzero(np.append(True, (np.diff(band) != 0) | (hashed[1:] != hashed[:-1])))
+            for lo, hi in zip(starts, np.append(starts[1:], len(batch))):
+                for a, b in words.row_slices(offsets[lo:hi + 1], BLOCK_BYTES):
+                    for at in range(lo + a, lo + b, BLOCK):
+                        end = min(at + BLOCK, lo + b)
+                        yield pa.RecordBatch.from_pydict({
+                            "band": pa.array([band[at]], pa.int32()), "key": [int(hashed[at])], "block": [int(doc[at])],
+                            "low": [int(component[at])], "high": [int(component[end - 1])], "ids": [component[at:end].tobytes()],
+                            "size": [size[at:end].astype(np.int64).tobytes()], "items": [b"".join(items[at:end])]})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                ids, size, ids_2, size_2 = (np.frombuffer(batch.column(k)[i].as_py(), np.int64) for k in (0, 1, 3, 4))
+                one, two = (np.frombuffer(batch.column(k)[i].as_py(), np.uint64) for k in (2, 5))
+                shared = shared_items(one, size, two, size_2)
+                a, b = spanning_links(ids, ids_2, (shared > 0) & (shared >= SIMILARITY * (size[:, None] + size_2 - shared) - 1e-9))
+                apart = a != b
+                yield pa.RecordBatch.from_arrays([pa.array(a[apart]), pa.array(b[apart])], names=["a", "b"])
+
+    order = [*key, "component", "doc_id"]
+    blocks = written(members.join(sets, "doc_id").select(*order, "items").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        block, "band int, key long, block long, low long, high long, ids binary, size binary, items binary"), "blocks")
+    heads = blocks.select(*key, "block", "low", "high")
+    pairs = (heads.join(heads.select(*key, *[F.col(c).alias(f"{c}_2") for c in ("block", "low", "high")]), key)
+             .where("block <= block_2 and least(low, low_2) < greatest(high, high_2)").select(*key, "block", "block_2"))
+    held = ["ids", "size", "items"]
+    side = blocks.select(*key, "block", *held)
+    between = (pairs.join(side, [*key, "block"]).join(side.select(*key, *[F.col(c).alias(f"{c}_2") for c in ("block", *held)]), [*key, "block_2"])
+               .select(*held, *[f"{c}_2" for c in held]).mapInArrow(compare, "a long, b long"))
+    return links.unionByName(written(between.distinct(), "between"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
@@ -254,7 +355,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = written(signed.groupBy("n_runs", "bag_a", "bag_b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "bags")
     equal = signed.join(first.where("n > 1"), ["n_runs", "bag_a", "bag_b"]).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     single = written(signed.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "distinct")
-    links = similar_pairs(likely_pairs(candidate_pairs(single), single), docs)
+    links = written(similar_pairs(likely_pairs(candidate_pairs(single), single), docs), "similar")
+    links = links_in_crowded_bands(single, links, docs)
     groups = connected_components(links.unionByName(equal)).withColumnRenamed("id", "doc_id")
     return docs.select(F.col("doc_id").cast("long").alias("doc_id")).join(groups, "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("group_id"),

@@ -212,6 +212,28 @@ def test_near_duplicates_match_brute_force(spark, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_within_a_template_family(spark):
+    """Texts alike at 0.71 by their template, each with one partner at 0.82."""
+    rng = random.Random(4)
+    template = [f"w{i}" for i in range(304)]
+    texts = []
+    for i in range(300):
+        places = rng.sample(range(5, 299, 6), 8)
+        for chosen in (places[:5], places[3:]):
+            texts.append([f"n{i}x{j}" if j in chosen else w for j, w in enumerate(template)])
+    runs = [set(zip(*[t[j:] for j in range(5)])) for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            shared = len(runs[i] & runs[j])
+            if shared >= 0.8 * (len(runs[i]) + len(runs[j]) - shared) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == group and len(set(group)) > 100
+
+
 def test_samples_are_different_and_decode(docs, texts):
     model = tokenizer_file("piece_bpe_32k.model")
     samples = sampling.sample_segmentations(docs, model, k=3)
