@@ -18,8 +18,15 @@ from machinewatch.llm.storage import ids_for_join, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language; a missing lang gets the one found."""
-    found = language_id.identify(docs, language_id.learn_profiles(docs))
+    """Drop documents in no recognisable language; a missing lang gets the one found.
+
+    Where no document has a lang there is nothing to learn languages from.  Then
+    only texts that are null or have no letter go, and lang stays null.
+    """
+    profiles = language_id.learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, profiles)
     known = found.where(F.col("lang_pred") != language_id.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from machinewatch.llm import (embedding_dedup, exact_dedup, language_id, line_dedup, near_dedup, packing, pii, sampling,
                               token_store, url_rules, words)
 
@@ -171,6 +172,11 @@ def test_language_of_unseen_documents(spark, sf001, empty):
     assert language_id.identify(odd, language_id.learn_profiles(empty)).count() == 3
 
 
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(0, "Some text", None), (1, "été", None), (2, None, None), (3, "12 !", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1}
+
+
 def rows_of(df, columns):
     return sorted(tuple(r[c] for c in columns) for r in df.collect())
 
