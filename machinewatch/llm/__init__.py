@@ -14,6 +14,9 @@ package.
   sampling        sampled segmentations without replacement, and decoding
   pii             personal data found by regexes and weak supervision
   exact_dedup     exact duplicates behind a two-pass Bloom filter
+  toxicity        toxic texts, learnt from confirmed examples and unlabelled text
+  lexical_search  the best documents for each item, by an index of the items
+  vector_codes    product quantisation with nearest entries found in a GNAT
   words           words of whole Arrow batches: boundaries, hashes, token ids
   graph           connected components of links
   storage         tables written between the steps of one job
