@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from machinewatch.llm import words
+from machinewatch.llm.storage import written
 
 SAMPLE = 4_000
 MEMBERS = 4
@@ -138,25 +139,30 @@ def _train(group: pd.DataFrame, prior: float, limit: int) -> tuple[np.ndarray, n
     return keys, weights, bias
 
 
-def learn(docs: DataFrame, toxic: Column, prior: float, sample: int = SAMPLE, members: int = MEMBERS, limit: int = FEATURES) -> Classifier:
+def learn(docs: DataFrame, toxic: DataFrame, prior: float, sample: int = SAMPLE, members: int = MEMBERS, limit: int = FEATURES) -> Classifier:
     """The average of ``members`` classifiers.
 
-    ``toxic`` marks the confirmed toxic rows of ``docs``; all others count as
-    unlabelled.  Each member learns from up to about ``sample`` rows of either
-    kind, chosen by a hash of doc_id of its own, so its task holds no more,
-    whatever the number of documents.  Without rows of both kinds nothing is
-    learnt, and every text scores the prior.
+    ``toxic`` holds the doc_ids of the confirmed toxic documents; all others
+    count as unlabelled.  Each member learns from up to about ``sample``
+    documents of either kind, chosen by a hash of doc_id of its own, so its task
+    holds no more, whatever the number of documents.  They are drawn by doc_id
+    alone, and only the texts of those drawn are read.  Without documents of
+    both kinds nothing is learnt, and every text scores the prior.
     """
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce(toxic, F.lit(False)).alias("toxic"))
-    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    known = toxic.select("doc_id").distinct().withColumn("toxic", F.lit(True))
+    ids = written(docs.select("doc_id").where("doc_id is not null").distinct().join(known, "doc_id", "left")
+                  .select("doc_id", F.coalesce("toxic", F.lit(False)).alias("toxic")), "examples")
+    sizes = {r.toxic: r["count"] for r in ids.groupBy("toxic").count().collect()}
     prior = min(max(prior, 1e-4), 0.9)
     empty = Classifier(np.zeros(0, np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))
     if len(sizes) < 2:
         return empty
     share = F.when(F.col("toxic"), sample / sizes[True]).otherwise(sample / sizes[False])
-    drawn = F.filter(F.sequence(F.lit(0), F.lit(members - 1)),
-                     lambda m: F.pmod(F.xxhash64("doc_id", m), F.lit(1 << 52)) / float(1 << 52) < share)
-    groups = rows.select("text", "toxic", F.explode(drawn).alias("member"))
+    members_of = F.filter(F.sequence(F.lit(0), F.lit(members - 1)),
+                          lambda m: F.pmod(F.xxhash64("doc_id", m), F.lit(1 << 52)) / float(1 << 52) < share)
+    drawn = written(ids.withColumn("members", members_of).where("size(members) > 0"), "drawn")
+    groups = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(drawn), "doc_id").select(
+        "text", "toxic", F.explode("members").alias("member"))
 
     def train(group: pd.DataFrame) -> pd.DataFrame:
         if group["toxic"].nunique() < 2:
@@ -205,8 +211,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     The prior is the toxic share of the labelled documents in that part.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("held_out", held_out(F.col("doc_id")))
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
-    labels = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")).where("toxic is not null")
-    prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    examples = docs.where("not held_out").join(labels.where("toxic"), "doc_id", "left")
-    return score(docs, learn(examples, F.col("toxic"), prior), carry=["doc_id", "held_out"])
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
+    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
+    learnt = learn(docs.where("not held_out"), labels.where("toxic = 1"), prior)
+    return score(docs, learnt, carry=["doc_id", "held_out"])

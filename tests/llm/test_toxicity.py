@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from machinewatch.llm import toxicity
 
@@ -24,7 +23,7 @@ def made_up_texts(n: int) -> list[tuple]:
 
 def test_unlabelled_texts_are_told_apart(spark):
     docs = spark.createDataFrame(made_up_texts(3000), SCHEMA).repartition(4)
-    learnt = toxicity.learn(docs.where("doc_id < 2000"), F.col("toxic") == 1, prior=0.2)
+    learnt = toxicity.learn(docs.where("doc_id < 2000"), docs.where("toxic = 1"), prior=0.2)
     found = toxicity.score(docs.where("doc_id >= 2000"), learnt).toPandas()
     assert list(found.columns) == ["doc_id", "text", "toxic", "score", "predicted"]
     assert ((found.predicted == 1) == (found.doc_id % 5 == 0)).mean() > 0.98
@@ -43,11 +42,11 @@ def test_risk_estimator_allows_for_toxic_texts_among_the_unlabelled():
 def test_odd_rows_and_missing_labels(spark):
     rows = [(1, None, "x", 1), (2, "", "x", None), (None, "word", "x", None), (2, "", "x", None), (3, "é" * 100_000, "x", None)]
     docs = spark.createDataFrame(rows, SCHEMA)
-    for toxic in (F.col("toxic") == 1, F.lit(False)):
+    for toxic in (docs.where("toxic = 1"), docs.where("false")):
         found = toxicity.score(docs, toxicity.learn(docs, toxic, prior=0.1)).collect()
         assert len(found) == 5 and all(0 <= r.score < 0.5 and r.predicted == 0 for r in found)
     empty = docs.where("false")
-    assert toxicity.score(empty, toxicity.learn(empty, F.lit(True), prior=0.1)).collect() == []
+    assert toxicity.score(empty, toxicity.learn(empty, docs, prior=0.1)).collect() == []
 
 
 def test_held_out_labels_on_the_tables(spark, sf001):
