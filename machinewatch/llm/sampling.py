@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from machinewatch.llm import words
 
 SAMPLES = 2
-WORDS_HELD = 300_000
-_SLICE = 1 << 19
+EDGES_HELD = 7_000_000  # 17 bytes each
+_SLICE = 1 << 18
+_LEARNT_AT_ONCE = 1 << 16
 _SAMPLED = "doc_id long, sample int, ids binary, log_prob double, score double, inclusion double"
 
 
@@ -90,7 +91,9 @@ class WordLattices:
     """Lattices of the words met so far, as flat arrays of nodes and edges.
 
     A node is a character; its edges are the pieces that begin there, with the
-    probability of each given that the path reached the node.
+    probability of each given that the path reached the node.  Before the edges
+    held would exceed ``EDGES_HELD`` the store starts anew, which costs time
+    but changes no result.
     """
 
     def __init__(self, pieces: Pieces):
@@ -99,7 +102,7 @@ class WordLattices:
 
     def reset(self) -> None:
         self.table = words.HashTable(20)
-        self.n_words = self.n_nodes = self.n_edges = 0
+        self.n_words = self.n_nodes = self.n_edges = self.n_bytes = 0
         self.root = np.zeros(1 << 16, np.int32)
         self.first = np.zeros(1 << 18, np.int32)
         kinds = {"upto": np.float32, "next": np.int32, "log": np.float32, "id": np.int32, "size": np.uint8}
@@ -112,21 +115,32 @@ class WordLattices:
         ends = np.append(starts[1:], len(buf))
         hashes = words.span_hashes(buf, starts, ends)
         hashes[hashes == 0] = 1
-        if self.table.used > WORDS_HELD:
-            self.reset()
         found = self.table.find(hashes)
-        missing = np.flatnonzero(found < 0)
-        if len(missing):
-            _, at = np.unique(hashes[missing], return_index=True)
-            new = missing[at]
+        new = self._first_of(hashes, found)
+        edges_per_byte = self.n_edges / self.n_bytes if self.n_bytes else 5
+        if self.n_words and self.n_edges + edges_per_byte * (ends[new] - starts[new]).sum() > EDGES_HELD:
+            self.reset()
+            found = self.table.find(hashes)
+            new = self._first_of(hashes, found)
+        if len(new):
             while self.table.full_after(len(new)):
                 old, self.table = self.table, words.HashTable(len(self.table.keys).bit_length())
                 self.table.add(old.keys[old.keys != 0], old.rows[old.keys != 0])
             self.table.add(hashes[new], np.arange(self.n_words, self.n_words + len(new), dtype=np.int32))
-            self._learn(buf, starts[new], ends[new])
+            size = np.concatenate([[0], np.cumsum(ends[new] - starts[new])])
+            for lo, hi in words.row_slices(size, _LEARNT_AT_ONCE):
+                self._learn(buf, starts[new[lo:hi]], ends[new[lo:hi]])
+            self.n_bytes += int(size[-1])
+            missing = found < 0
             found[missing] = self.table.find(hashes[missing])
         return self.root[found], np.searchsorted(starts, offsets)
 
+    @staticmethod
+    def _first_of(hashes: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """The first place of every hash that was not found."""
+        missing = np.flatnonzero(found < 0)
+        return missing[np.unique(hashes[missing], return_index=True)[1]]
+
     def _learn(self, buf: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         held = buf[ranges(starts, ends - starts)]
         word_end = np.cumsum(ends - starts)
@@ -318,7 +332,15 @@ def _lattices(path: str) -> WordLattices:
     return WordLattices(Pieces(path))
 
 
-def sample_segmentations(docs: DataFrame, model: str, k: int = SAMPLES, seed: int = 0) -> DataFrame:
+def _texts(pieces: Pieces, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The texts of rows of ids, without the space put before each."""
+    size = pieces.lengths[ids]
+    ends = np.concatenate([[0], np.cumsum(size)])[offsets]
+    data = pieces.bytes[ranges(pieces.offsets[ids], size)].tobytes()
+    return pa.array([data[a + 1:b].decode("utf-8") for a, b in zip(ends[:-1], ends[1:])], pa.string())
+
+
+def sample_segmentations(docs: DataFrame, model: str, k: int = SAMPLES, seed: int = 0, texts: bool = False) -> DataFrame:
     """Up to ``k`` different segmentations of each document's whole text.
 
     Returns per document and sample (from 0): ids as little-endian unsigned
@@ -327,10 +349,12 @@ def sample_segmentations(docs: DataFrame, model: str, k: int = SAMPLES, seed: in
     depends on doc_id, text and ``seed`` alone.  As in SentencePiece, a space is
     put before the text.  A text with fewer segmentations gives fewer rows; a
     null or empty one gives one.  Null and repeated doc_ids are documents like
-    others; other columns are ignored.
+    others; other columns are ignored.  With ``texts`` column text holds what the
+    ids of each sample decode to.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = _lattices(model)
+        names = ["doc_id", "sample", "ids", "log_prob", "score", "inclusion", *(["text"] if texts else [])]
         for batch in batches:
             buf, offsets = words.text_buffers(batch.column(2))
             seeds = batch.column(1).to_numpy().astype(np.uint64)
@@ -341,13 +365,14 @@ def sample_segmentations(docs: DataFrame, model: str, k: int = SAMPLES, seed: in
                     size = lattices.edges["size"][edges].astype(np.int64)
                     ids = lattices.pool[ranges(lattices.edges["id"][edges], size)].astype("<u4")
                     ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(count)])]
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(rows + lo)), pa.array(np.full(len(rows), s, np.int32)),
-                         words.binary_column(ids, ends), pa.array(log_prob), pa.array(score), pa.array(inclusion)],
-                        names=["doc_id", "sample", "ids", "log_prob", "score", "inclusion"])
+                    columns = [batch.column(0).take(pa.array(rows + lo)), pa.array(np.full(len(rows), s, np.int32)),
+                               words.binary_column(ids, ends), pa.array(log_prob), pa.array(score), pa.array(inclusion)]
+                    if texts:
+                        columns.append(_texts(lattices.pieces, ids, ends))
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
 
     text = F.concat(F.lit(" "), F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", text, F.lit(seed)), text).mapInArrow(run, _SAMPLED)
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", text, F.lit(seed)), text).mapInArrow(run, _SAMPLED + (", text string" if texts else ""))
 
 
 def decode(samples: DataFrame, model: str) -> DataFrame:
@@ -361,11 +386,8 @@ def decode(samples: DataFrame, model: str) -> DataFrame:
             at = np.concatenate([[0], np.cumsum(pc.binary_length(column).to_numpy().astype(np.int64))])
             for lo, hi in words.row_slices(at, _SLICE):
                 joined = np.frombuffer(b"".join(column.slice(lo, hi - lo).to_pylist()), "<u4")
-                size = pieces.lengths[joined]
-                ends = np.concatenate([[0], np.cumsum(size)])[(at[lo:hi + 1] - at[lo]) // 4]
-                data = pieces.bytes[ranges(pieces.offsets[joined], size)].tobytes()
-                texts = [data[a + 1:b].decode("utf-8") for a, b in zip(ends[:-1], ends[1:])]  # without the space put before
-                yield pa.RecordBatch.from_arrays([*(c.slice(lo, hi - lo) for c in batch.columns[1:]), pa.array(texts, pa.string())],
+                found = _texts(pieces, joined, (at[lo:hi + 1] - at[lo]) // 4)
+                yield pa.RecordBatch.from_arrays([*(c.slice(lo, hi - lo) for c in batch.columns[1:]), found],
                                                  names=[*kept, "text"])
 
     schema = samples.drop("ids").schema.add("text", "string")
@@ -375,6 +397,6 @@ def decode(samples: DataFrame, model: str) -> DataFrame:
 def sampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled segmentations of every document, with a checksum of the ids and of the text decoded from them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    samples = sample_segmentations(spark.read.parquet(f"{data_dir}/documents.parquet"), model)
-    checked = samples.withColumns({"n_pieces": F.expr("octet_length(ids) div 4"), "ids_crc32": F.crc32("ids")})
-    return decode(checked, model).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+    samples = sample_segmentations(spark.read.parquet(f"{data_dir}/documents.parquet"), model, texts=True)
+    return samples.select("doc_id", "sample", "log_prob", "score", "inclusion", F.expr("octet_length(ids) div 4").alias("n_pieces"),
+                          F.crc32("ids").alias("ids_crc32"), F.sha2("text", 256).alias("text_sha256"))
