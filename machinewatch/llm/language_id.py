@@ -20,10 +20,11 @@ from pyspark.sql import types as T
 
 from machinewatch.llm import words
 
-DIMENSIONS = 512
-TRAINING_DOCS = 60_000
+DIMENSIONS = 1024
+DOCS_PER_LANGUAGE = 15_000
 UNKNOWN = "und"
-_SLICE = 1 << 20
+_SLICE = 1 << 19
+_ROWS, _TRIGRAMS = 1024, 4096  # of one matrix product
 
 
 @dataclass
@@ -35,71 +36,94 @@ class Profiles:
 
 
 @lru_cache(maxsize=1)
-def _alphabet() -> tuple[np.ndarray, np.ndarray]:
-    """Number of each code point's letter (0: no letter), and the letters' vectors."""
-    number = np.zeros(0x110000, np.uint8)
+def _lower_letters() -> np.ndarray:
+    """Each code point's lower-case letter, or 0 where it is no letter."""
+    letters = np.zeros(0x110000, np.int32)
     for code in range(0x110000):
         letter = chr(code)
         if letter.isalpha():
-            number[code] = 1 + ord(letter.lower()[0]) % 255
-    signs = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (256, DIMENSIONS))
-    return number, signs
+            letters[code] = ord(letter.lower()[0])
+    return letters
+
+
+def letter_signs(letters: np.ndarray) -> np.ndarray:
+    """The vector of signs of each letter, the same on every machine."""
+    numbers = letters.astype(np.uint64)[:, None] * np.uint64(DIMENSIONS // 64) + np.arange(DIMENSIONS // 64, dtype=np.uint64)
+    bits = np.unpackbits(words.mix(numbers + np.uint64(1)).astype("<u8").view(np.uint8), axis=1)
+    return 2 * bits.astype(np.int8) - 1
 
 
 def text_vectors(buf: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Trigram vectors of the rows' whole texts, of length 1, or 0 for a text without letters."""
-    number, signs = _alphabet()
+    """Trigram vectors of the rows' whole texts, of length 1, or 0 for a text without letters.
+
+    Counts of trigrams are multiplied with the trigrams' vectors block by
+    block, so memory does not depend on how short or how different the texts are.
+    """
     n = len(offsets) - 1
     points = np.frombuffer(buf.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     starts = np.concatenate([[0], np.cumsum((buf & 0xC0) != 0x80)])[offsets]
-    letters = np.insert(number[points], starts[:-1], 0)  # a gap before every text
+    letters = np.insert(_lower_letters()[points], starts[:-1], 0)  # a gap before every text
     rows = np.repeat(np.arange(n), np.diff(starts) + 1)
     keep = letters != 0
     keep[1:] |= letters[:-1] != 0
     keep[:1] = True
     letters, rows = np.append(letters[keep], 0), rows[keep]
-    present, dense = np.unique(letters, return_inverse=True) if len(letters) < 2000 else _dense(letters)
+    seen = np.bincount(letters) > 0
+    present = np.flatnonzero(seen)
     k = len(present)
-    dense = dense.astype(np.int64)
+    dense = (np.cumsum(seen) - 1)[letters]
     grams = (dense[:-2] * k + dense[1:-1]) * k + dense[2:]
     real = letters[1:-1] != 0
     grams, rows = grams[real], rows[1:][real]
-    if not len(grams):
-        return np.zeros((n, DIMENSIONS), np.float32)
-    seen = np.bincount(grams, minlength=k**3) > 0
-    codes = np.flatnonzero(seen)
-    column = np.cumsum(seen) - 1
-    counts = np.bincount(rows * len(codes) + column[grams], minlength=n * len(codes)).reshape(n, -1).astype(np.float32)
-    a, b, c = (present[x] for x in (codes // k**2, codes // k % k, codes % k))
-    bound = np.roll(signs, 2, axis=1)[a] * np.roll(signs, 1, axis=1)[b] * signs[c]
-    vectors = counts @ bound.astype(np.float32)
+    if k**3 <= 1 << 22:
+        seen = np.bincount(grams, minlength=k**3) > 0
+        codes, column = np.flatnonzero(seen), (np.cumsum(seen) - 1)[grams]
+    else:
+        codes, column = np.unique(grams, return_inverse=True)
+    signs = letter_signs(present)
+    first, second = np.roll(signs, 2, axis=1), np.roll(signs, 1, axis=1)
+    vectors = np.zeros((n, DIMENSIONS), np.float32)
+    for c in range(0, len(codes), _TRIGRAMS):
+        some = codes[c:c + _TRIGRAMS]
+        bound = (first[some // k**2] * second[some // k % k] * signs[some % k]).astype(np.float32)
+        inside = (column >= c) & (column < c + _TRIGRAMS) if len(codes) > _TRIGRAMS else slice(None)
+        of, at = rows[inside], column[inside] - c
+        cuts = np.searchsorted(of, np.arange(0, n + _ROWS, _ROWS))
+        for i, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
+            height = min(_ROWS, n - i * _ROWS)
+            counts = np.bincount((of[lo:hi] - i * _ROWS) * len(some) + at[lo:hi], minlength=height * len(some))
+            vectors[i * _ROWS:i * _ROWS + height] += counts.reshape(height, -1).astype(np.float32) @ bound
     length = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(length > 0, length, 1)
+    vectors /= np.where(length > 0, length, 1)
+    return vectors
 
 
-def _dense(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    seen = np.bincount(letters, minlength=256) > 0
-    return np.flatnonzero(seen), (np.cumsum(seen) - 1)[letters]
+def _slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with a bounded number of bytes and of rows."""
+    for lo, hi in words.row_slices(offsets, _SLICE):
+        for a in range(lo, hi, 8 * _ROWS):
+            yield a, min(hi, a + 8 * _ROWS)
 
 
-def learn_profiles(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> Profiles:
+def learn_profiles(docs: DataFrame, max_docs: int = DOCS_PER_LANGUAGE) -> Profiles:
     """Profiles of the languages in column lang, from the whole texts of labelled rows.
 
-    Learns from all labelled rows, or from about ``max_docs`` of them chosen by
-    a hash of doc_id.  Every text counts alike, whatever its length.  Rows with
-    a null lang or text teach nothing.
+    Learns from all labelled rows of a language, or from about ``max_docs`` of
+    them chosen by a hash of doc_id, so rare languages keep theirs.  Every text
+    counts alike, whatever its length.  Rows with a null lang or text teach nothing.
     """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    share = max_docs / max(1, labelled.count())
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    shares = [(r.lang, max_docs / r["count"]) for r in labelled.groupBy("lang").count().collect()]
+    if any(share < 1 for _, share in shares):
+        share = F.create_map(*[F.lit(x) for pair in shares for x in pair])[F.col("lang")]
+        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / float(1 << 52) < share)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             buf, offsets = words.text_buffers(batch.column(0))
             names = np.array(batch.column(1).to_pylist(), object)
-            for lo, hi in words.row_slices(offsets, _SLICE):
+            for lo, hi in _slices(offsets):
                 at = offsets[lo:hi + 1]
                 vectors = text_vectors(buf[at[0]:at[-1]], at - at[0])
                 for name in set(names[lo:hi]):
@@ -133,7 +157,7 @@ def identify(docs: DataFrame, profiles: Profiles, carry: list[str] | None = None
         for batch in batches:
             buf, offsets = words.text_buffers(batch.column(0))
             found, scores = [], []
-            for lo, hi in words.row_slices(offsets, _SLICE):
+            for lo, hi in _slices(offsets):
                 at = offsets[lo:hi + 1]
                 vectors = text_vectors(buf[at[0]:at[-1]], at - at[0])
                 known = vectors.any(axis=1) & (len(profiles.languages) > 0)
