@@ -17,7 +17,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from machinewatch.llm.storage import written
+from machinewatch.llm.storage import with_plain_names, written
 
 KINDS = ["email", "ip", "card", "phone"]
 _LOCAL = "A-Za-z0-9._%+-"
@@ -208,13 +208,13 @@ def redact(docs: DataFrame) -> DataFrame:
     if spans.count() <= BROADCAST_SPANS:
         apart = F.broadcast(apart)
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))) == F.col("_hash"))
-    joined = docs.join(apart, same, "left")
+    joined = with_plain_names(docs, "doc_id", "text").join(apart, same, "left")
     body = F.array_join(F.transform("_spans", lambda s: F.concat(
         F.substring(F.col("text"), (s["reached"] + 1).cast("int"), (s["start"] - s["reached"]).cast("int")),
         F.lit("["), F.upper(s["kind"]), F.lit("]"))), "")
     rest = F.substring(F.col("text"), (F.element_at("_spans", -1)["end"] + 1).cast("int"), F.length("text"))
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(body, rest))) \
-        .select(*docs.columns)
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.concat(body, rest))
+    return joined.withColumn("text", text).drop("_id", "_hash", "_spans").toDF(*docs.columns)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

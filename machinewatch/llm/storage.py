@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from machinewatch.session import new_run_path
 
 BROADCAST_IDS = 1_000_000
+ROW = "__row"
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -29,3 +30,24 @@ def ids_for_join(ids: DataFrame, name: str) -> DataFrame:
     """
     ids = written(ids, name)
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def with_plain_names(docs: DataFrame, *kept: str) -> DataFrame:
+    """The columns ``kept`` under their names, and all others as c0, c1 and so on, in order.
+
+    An operator that adds columns of its own then meets no clashing name;
+    ``toDF(*docs.columns)`` gives the names back.
+    """
+    return docs.toDF(*[c if c in kept else f"c{i}" for i, c in enumerate(docs.columns)])
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own in the new column ``ROW``.
+
+    It is the doc_id where no row lacks one or shares it.  Otherwise all rows
+    are numbered anew and written, so that the numbers stay the same.
+    """
+    ids = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).count()
+    if ids.where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id").cast("long"))
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
