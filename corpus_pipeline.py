@@ -9,12 +9,13 @@ sequences of 1,024 tokens.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from machinewatch.llm import exact_dedup, language_id, near_dedup, packing, pii
-from machinewatch.llm.storage import ids_for_join, written
+from machinewatch.llm.storage import ROW, ids_for_join, numbered, with_plain_names, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,23 +27,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     profiles = language_id.learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, profiles)
+    found = language_id.identify(with_plain_names(docs, "text", "lang"), profiles)
     known = found.where(F.col("lang_pred") != language_id.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred", "score").toDF(*docs.columns)
 
 
-def _without(docs: DataFrame, decided: DataFrame, name: str) -> DataFrame:
-    return docs.join(ids_for_join(decided.where("not kept").select("doc_id").distinct(), name), "doc_id", "left_anti").select(*docs.columns)
+def _keep_one(docs: DataFrame, find: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """Drop the rows that ``find`` marks as copies, each row being judged by its own text, whatever its doc_id."""
+    rows = numbered(docs)
+    found = find(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    copies = ids_for_join(found.where("not kept").select(F.col("doc_id").alias(ROW)), name)
+    return rows.join(copies, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs), "copies")
+    return _keep_one(docs, exact_dedup.exact_duplicates, "copies")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs), "near_copies")
+    return _keep_one(docs, near_dedup.near_duplicates, "near_copies")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
