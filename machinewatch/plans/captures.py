@@ -22,6 +22,16 @@ def list_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.list_captures(read_table(spark, data_dir, "capture_files"))
 
 
+def import_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder tree of recording files into the lines that every capture reader takes.
+
+    The listing of all files, empty ones included, with their class directories
+    and sizes is written beside it, to show what has arrived.
+    """
+    session.write_table(captures.list_capture_files(spark, folder), session.output_path(spark, "capture_import", "listing"))
+    return captures.read_capture_files(spark, folder)
+
+
 def _quarantine(spark: SparkSession, data_dir: str, layout: str) -> None:
     """Write the unusable data lines of one layout with their text and reason."""
     session.write_table(captures.quarantined_lines(*_inputs(spark, data_dir), layout),

@@ -66,6 +66,17 @@ def new_run_path(spark: SparkSession, name: str) -> str:
     return output_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it back.
+
+    It is computed once, a lost executor costs only the current step, and the
+    planner knows its size.
+    """
+    path = new_run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> None:
     """Write ``df`` to ``path``, replacing an earlier output of this library.
@@ -82,7 +93,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.format(fmt).save(path)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, the path as its object, and the JVM."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -95,7 +107,7 @@ def _marker(path: str) -> str:
 
 
 def _guard_overwrite(spark: SparkSession, path: str) -> None:
-    fs, jpath, jvm = _hadoop_fs(spark, path)
+    fs, jpath, jvm = file_system(spark, path)
     if not fs.exists(jpath):
         return
     if fs.exists(jvm.org.apache.hadoop.fs.Path(_marker(path))):
@@ -106,10 +118,10 @@ def _guard_overwrite(spark: SparkSession, path: str) -> None:
 
 
 def _mark(spark: SparkSession, path: str) -> None:
-    fs, _, jvm = _hadoop_fs(spark, path)
+    fs, _, jvm = file_system(spark, path)
     fs.create(jvm.org.apache.hadoop.fs.Path(_marker(path)), True).close()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _hadoop_fs(spark, path)
+    fs, jpath, _ = file_system(spark, path)
     return bool(fs.exists(jpath))

@@ -24,7 +24,7 @@ are never shuffled.
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,24 +86,82 @@ def rank_by_blocks(df: DataFrame, group: list[str], order: list[str], out: str,
     )
 
 
+def _files_below(spark: SparkSession, folder: str, fmt: str) -> tuple[DataFrame, DataFrame]:
+    """A reader's rows for all files below a folder, and the table (link, prefix) that names them.
+
+    Spark passes over most files and folders whose names start with a dot or an
+    underscore.  Each of these, and the folder itself, is therefore mounted
+    under a plain name: ``_metadata.file_path`` starts with a ``link``, which
+    stands for the path ``prefix`` below the folder.
+    """
+    fs, root, jvm = session.file_system(spark, folder)
+    root = fs.makeQualified(root)
+    length = len(root.toUri().getPath().rstrip("/")) + 1
+    pattern = "".join("\\" + c if c in "*?[]{}\\" else c for c in root.toString().rstrip("/"))
+    found = [("", root)]
+    while fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern + "/*")):
+        for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(pattern + "/{[._]*,*._COPYING_}")):
+            path = status.getPath()
+            if jvm.org.apache.spark.util.HadoopFSUtils.shouldFilterOutPathName(path.getName()):
+                found.append((path.toUri().getPath()[length:], path))
+        pattern += "/*"
+    mounts = f"captures-{uuid4().hex}"
+    reader = spark.read.format(fmt).option("recursiveFileLookup", "true").option("lineSep", "\n")
+    links = []
+    for i, (prefix, path) in enumerate(found):
+        reader = reader.option(f"fs.viewfs.mounttable.{mounts}.link./{i}", path.toUri().toString())
+        links.append((f"viewfs://{mounts}/{i}", prefix))
+    return reader.load([link for link, _ in links]), spark.createDataFrame(links, "link string, prefix string")
+
+
+def _with_capture_id(files: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``capture_id``, the path below the folder, to a table with a column ``file``."""
+    link = F.substring_index("file", "/", 4)
+    rest = F.substring("file", F.length(link) + 2, F.length("file"))
+    named = files.withColumn("link", link).withColumn("rest", F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))).join(names, "link")
+    both = F.concat_ws("/", F.when(F.col("prefix") != "", F.col("prefix")), F.when(F.col("rest") != "", F.col("rest")))
+    return named.withColumn("capture_id", both).drop("link", "rest", "prefix")
+
+
+def list_capture_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files at any depth below a folder: capture_id, class_dir, file_bytes.
+
+    capture_id is the path below the folder and class_dir the name of the
+    directory that holds the file, null for one that lies in the folder itself.
+    Only the file system's listing is read.  Scans leave out files without
+    bytes, so the names come from the scan's own list of files.
+    """
+    rows, names = _files_below(spark, folder, "binaryFile")
+    found = spark.createDataFrame([(path,) for path in rows.inputFiles()], "file string")
+    sizes = rows.select(F.col("_metadata.file_path").alias("file"), F.col("length").alias("file_bytes"))
+    return _with_capture_id(found.join(sizes, "file", "left"), names).select(
+        "capture_id", F.get(F.reverse(F.split("capture_id", "/")), F.lit(1)).alias("class_dir"),
+        F.coalesce("file_bytes", F.lit(0)).alias("file_bytes"))
+
+
 def read_capture_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All text files below a folder as capture lines: capture_id, line_no, line.
+    """All text files at any depth below a folder as capture lines: capture_id, line_no, line.
+
+    capture_id is the file's path below the folder, as written; any name will do.
+    line_no is the line's position in its file from 0, blank lines counted.  Only
+    a line feed ends a line.  A file without bytes gives no rows, and a byte order
+    mark at the start of a file is not part of its text.
 
-    capture_id is the file's path below the folder.  Large files are read in
-    parts by several tasks.  line_no starts at 0 and rises through the file; it
-    may jump where a part begins, since a part numbers its lines from its
-    position in bytes, which no line before it can reach.
+    Large files are read in parts by several tasks.  The lines are written once
+    with their place in their part, since two scans may cut files differently.
+    The number of lines in each part then gives the position at which the next
+    one starts.
     """
-    part = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__start")]
-    lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
-             .select(*part, F.monotonically_increasing_id().alias("__row"), F.col("value").alias("line")))
-    first = lines.groupBy("__file", "__start").agg(F.min("__row").alias("__first"))
-    root = unquote(urlparse(folder).path).rstrip("/") + "/"
-    path = F.url_decode(F.replace("__file", F.lit("+"), F.lit("%2B")))
-    # A later part owns the lines that begin after its first byte.
-    number = F.col("__start") + (F.col("__start") > 0).cast("long") + F.col("__row") - F.col("__first")
-    return lines.join(first, ["__file", "__start"]).select(
-        F.substring(path, F.instr(path, root) + len(root), F.length(path)).alias("capture_id"), number.alias("line_no"), "line")
+    rows, names = _files_below(spark, folder, "text")
+    part = ["file", "start"]
+    lines = session.staged(rows.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line")), "file_lines")
+    sizes = lines.groupBy(*part).agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select(*part, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    shifts = session.staged(_with_capture_id(shifts, names), "file_parts")
+    return lines.join(shifts, part).select("capture_id", (F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 
 def number_lines(lines: DataFrame, first: int | None = None, block_lines: int = BLOCK_LINES) -> DataFrame:

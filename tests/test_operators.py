@@ -170,8 +170,11 @@ def test_capture_reader_rules(spark):
 
 
 def test_capture_files_are_read_in_parts(spark, tmp_path):
+    """Names that readers often skip or decode, and files of several parts, keep every line's position."""
     long = ["counter\tv\to\ti\r"] + ["" if i % 7 == 0 else f"{i}\t{i / 2}\t1\t2\r" for i in range(3000)]
-    files = {"plant 1/motor/a+b [1].tsv": long, "plant 1/motor/blank.tsv": [""] * 9000, "c.tsv": ["counter", "0\t1.5\t2\t3"]}
+    files = {"plant 1/motor/a+b [1].tsv": long, "plant 1/motor/blank.tsv": [""] * 9000, "c.tsv": ["counter", "0\t1.5\t2\t3"],
+             "_raw/.late/%41 {b}.tsv": ["x", "", "y"], "_raw/plain.tsv": ["1"], ".first.tsv": long, "rag/_=1?#.tsv": ["z"], "rag/empty.tsv": []}
+    tmp_path = tmp_path / "_in [1] %20"
     for name, lines in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes("".join(line + "\n" for line in lines).encode())
@@ -183,11 +186,14 @@ def test_capture_files_are_read_in_parts(spark, tmp_path):
             got.setdefault(r.capture_id, []).append(r)
         listing = spark.createDataFrame([(name, "motor") for name in files], "capture_id string, layout string")
         samples = captures.read_capture(read, listing, "motor").where("capture_id like 'plant%'").collect()
+        listed = {r.capture_id: (r.class_dir, r.file_bytes) for r in captures.list_capture_files(spark, str(tmp_path)).collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert {name: [r.line for r in rows] for name, rows in got.items()} == files
+    assert {name: [r.line for r in rows] for name, rows in got.items()} == {name: lines for name, lines in files.items() if lines}
     for rows in got.values():
-        assert rows[0].line_no == 0 and len({r.line_no for r in rows}) == len(rows)
+        assert [r.line_no for r in rows] == list(range(len(rows)))
+    assert set(listed) == set(files)
+    assert listed["c.tsv"][0] is None and listed["rag/empty.tsv"] == ("rag", 0) and listed["_raw/.late/%41 {b}.tsv"] == (".late", 5)
     kept = [i for i in range(3000) if i % 7]
     assert sorted((r.sample_idx, r.vibration) for r in samples) == [(n, i / 2) for n, i in enumerate(kept)]
 
