@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from machinewatch.functions import moments, spectrum
+from machinewatch import session
+from machinewatch.functions import long_spectrum, moments, spectrum
 
 
 def time_features(records: DataFrame, samples: str = "samples", keep: list[str] | None = None) -> DataFrame:
@@ -93,22 +94,17 @@ def spectrum_one_sided(samples: DataFrame, sample_rate_hz: float = 25600.0,
                        key: str = "capture_id", value: str = "value") -> DataFrame:
     """One-sided amplitudes (bins 1 .. N/2 - 1) and their frequencies.
 
-    A DFT needs the whole signal, so each capture is gathered into one
-    array; captures with any invalid sample give no rows.
+    ``samples`` numbers the samples of each signal from 0 in ``sample_idx``.
+    Signals with any invalid sample give no rows.  A long signal is transformed
+    by many tasks.  The mean is taken off first: it is bin 0 alone, and a large
+    one would cost the other bins digits.
     """
-    sig = samples.groupBy(key).agg(
-        F.count_if(~F.col("valid")).alias("__bad"),
-        F.sort_array(F.collect_list(F.struct("sample_idx", value))).alias("__pts"),
-    ).where(F.col("__bad") == 0)
-    sig = sig.select(key, F.col("__pts").getField(value).alias("__x"))
-    mags = sig.select(key, F.size("__x").alias("__n"),
-                      spectrum.dft_magnitude(F.col("__x")).alias("__m"))
-    exploded = mags.select(key, "__n", F.posexplode("__m").alias("bin", "amplitude"))
-    return exploded.where((F.col("bin") >= 1) & (F.col("bin") <= F.floor(F.col("__n") / 2) - 1)).select(
-        key, F.col("bin").cast("int").alias("bin"),
-        (F.col("bin") * F.lit(float(sample_rate_hz)) / F.col("__n")).alias("freq_hz"),
-        "amplitude",
-    )
+    samples = session.staged(samples.select(key, "sample_idx", value, "valid"), "signals")
+    signals = samples.groupBy(key).agg(F.count("*").alias("n"), F.avg(value).alias("mean"), F.count_if(~F.col("valid")).alias("bad"))
+    signals = session.staged(signals.where("bad = 0 and n >= 4").drop("bad"), "signal_lengths")
+    found = long_spectrum.one_sided_amplitudes(samples.join(signals, key).select(
+        key, "n", F.col("sample_idx").alias("at"), (F.col(value) - F.col("mean")).alias("x")), key)
+    return found.select(key, "bin", (F.col("bin") * F.lit(float(sample_rate_hz)) / F.col("n")).alias("freq_hz"), "amplitude")
 
 
 def mold_gate_features(records: DataFrame, fft_length: int = 824) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from machinewatch import session
-from machinewatch.functions import moments, spectrum, tokens
+from machinewatch.functions import long_spectrum, moments, spectrum, tokens
 from machinewatch.operators import cascade, diagnosis, evaluation, features, framing, labels, scoring, training
 from machinewatch.operators.cascade import Stage
 from machinewatch.operators.diagnosis import publish_body
@@ -89,6 +89,23 @@ def test_dft_passes_nulls_and_mixed_lengths(spark):
     assert got[0] == pytest.approx([3.0, 1.0]) and got[2] == pytest.approx([1.0, 1.0, 1.0])
 
 
+def test_long_signals_are_transformed_in_parts(spark):
+    """Any length, prime ones too, equals the plain transform, in one task or in many."""
+    rng = np.random.default_rng(5)
+    signals = {str(n): rng.normal(size=n) for n in (4, 5, 97, 360, 1009, 4096)}
+    rows = [(name, len(x), i, float(v)) for name, x in signals.items() for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "name string, n long, at long, x double")
+    for tile in (64, long_spectrum.TILE):
+        got = {}
+        for r in long_spectrum.one_sided_amplitudes(df, "name", tile).collect():
+            got.setdefault(r.name, {})[r.bin] = r.amplitude
+        assert got.keys() == signals.keys()
+        for name, x in signals.items():
+            want = np.abs(np.fft.fft(x))[1:len(x) // 2]
+            assert sorted(got[name]) == list(range(1, len(x) // 2))
+            assert np.allclose([got[name][k] for k in sorted(got[name])], want, rtol=0, atol=1e-11 * want.max())
+
+
 def test_one_sided_spectrum_example(spark):
     x = [0, 1, 0, -1, 0, 1, 0, -1]
     df = spark.createDataFrame([("c", i, float(v), True) for i, v in enumerate(x)],
