@@ -5,13 +5,13 @@ diagnosed on its own (a stateless projection with the compiled models);
 the verdict of a (machine, second) is that of its first message: lowest
 seq, then lowest msg_id.
 
-Each micro-batch writes its first verdict per key into its own folder of the
-change table; a replayed batch writes that folder again.  The current verdict
-per key is the lowest (seq, msg_id) over the change table, so a lower-seq
-message arriving late replaces the verdict, repeated deliveries change
-nothing, and the query itself keeps no state.  Verdicts that became current
-are published, unless the table of published verdicts already holds them.
-Progress lives in the checkpoint.
+The first message of every key is kept in the state store of the query, so the
+work of a micro-batch depends on its own messages, however long the stream has
+run.  A verdict is written and published in the batch in which it becomes
+current: a lower-seq message arriving late replaces the verdict, and repeated
+deliveries change nothing.  A replayed batch finds the state as it was before
+it, writes its own folder of the change table again, and is published unless
+that was recorded.  Progress and state live in the checkpoint.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from machinewatch.sources import messages as msgs
 from machinewatch.sources.tables import SCHEMAS, read_table
 
 _KEY = ["machine_id", "second"]
-_PUBLISHED = "machine_id string, second long, msg_id long, body string"
+# State on the disks of the executors; each batch saves only what it changed.
+_STATE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+          "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 def message_stream(spark: SparkSession, path: str, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,18 +58,18 @@ def press_verdicts(stream: DataFrame, models: diagnosis.PressModels, method: str
 
 
 def first_verdicts(verdicts: DataFrame) -> DataFrame:
-    first = F.min(F.struct("seq", "msg_id", "state", "machine_kind"))
-    return verdicts.groupBy(*_KEY).agg(first.alias("v")).select(
-        *_KEY, F.col("v.seq").alias("seq"), F.col("v.msg_id").alias("msg_id"),
-        F.col("v.state").alias("state"), F.col("v.machine_kind").alias("machine_kind"))
+    """The verdict of the first message of each key, and whether it arrived in the newest batch of that key."""
+    first = F.min(F.struct("seq", "msg_id", "arrived", "state"))
+    return verdicts.groupBy(*_KEY).agg(first.alias("v"), F.max("arrived").alias("last")).select(
+        *_KEY, "v.seq", "v.msg_id", "v.state", (F.col("v.arrived") == F.col("last")).alias("is_new"))
 
 
 def current_verdicts(spark: SparkSession, changes_path: str) -> DataFrame:
     """Current verdict per (machine_id, second) from the change table."""
     if not session.path_exists(spark, changes_path):
         return spark.createDataFrame([], "machine_id string, second bigint, msg_id bigint, state string")
-    changes = spark.read.parquet(changes_path)
-    return first_verdicts(changes).select("machine_id", "second", "msg_id", "state")
+    first = F.min(F.struct("seq", "msg_id", "state"))
+    return spark.read.parquet(changes_path).groupBy(*_KEY).agg(first.alias("v")).select(*_KEY, "v.msg_id", "v.state")
 
 
 def start(verdicts: DataFrame, out_dir: str, checkpoint: str,
@@ -80,30 +82,26 @@ def start(verdicts: DataFrame, out_dir: str, checkpoint: str,
     receiver can tell by them.
     """
     spark = verdicts.sparkSession
-    changes_path = out_dir.rstrip("/") + "/changes"
-    published = out_dir.rstrip("/") + "/published"
+    out_dir = out_dir.rstrip("/")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{changes_path}/batch_id={batch_id}"
-        first_verdicts(batch).write.mode("overwrite").parquet(folder)
-        saved = spark.read.parquet(folder)
-        span = saved.agg(F.min("second"), F.max("second")).first()
-        known = spark.read.parquet(changes_path).where(F.col("second").between(*span))
-        current = first_verdicts(known).select(*_KEY, "msg_id")
-        fresh = saved.where(F.col("state").isNotNull()).join(current, [*_KEY, "msg_id"], "left_semi")
-        if session.path_exists(spark, published):
-            fresh = fresh.join(spark.read.schema(_PUBLISHED).parquet(published), [*_KEY, "msg_id"], "left_anti")
-        staged = session.new_run_path(spark, "verdicts")
-        fresh.select(*_KEY, "msg_id", diagnosis.publish_body(F.col("state"), F.col("second")).alias("body")) \
-            .write.parquet(staged)
-        bodies = spark.read.schema(_PUBLISHED).parquet(staged)
+        folder = f"{out_dir}/changes/batch_id={batch_id}"
+        batch.where("is_new").drop("is_new").write.mode("overwrite").parquet(folder)
+        published = f"{out_dir}/published/batch_id={batch_id}"
+        if session.path_exists(spark, f"{published}/_SUCCESS"):
+            return
+        bodies = spark.read.schema(batch.schema).parquet(folder).where(F.col("state").isNotNull()).select(
+            *_KEY, "msg_id", diagnosis.publish_body(F.col("state"), F.col("second")).alias("body"))
         if publish is not None:
             publish(bodies)
-        bodies.write.mode("append").parquet(published)
-
-    writer = verdicts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+        bodies.write.mode("overwrite").parquet(published)
+
+    # The batch's own time, which a replay keeps.
+    first = first_verdicts(verdicts.withColumn("arrived", F.current_timestamp()))
+    with session.settings(spark, _STATE):
+        writer = first.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        return writer.start()
 
 
 def _run(spark: SparkSession, data_dir: str, kind: str, method: str, out_dir: str | None,
