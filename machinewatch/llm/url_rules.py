@@ -1,7 +1,7 @@
 """Allow and block rules on URL hosts and path prefixes.
 
-A URL is expanded into every pair of a host suffix (at a dot) and a path
-prefix (of a length that some rule has).  The pairs meet the rules in an
+A URL is expanded into every pair of a host suffix (with as many labels as some
+rule's host) and a path prefix (of a length that some rule has).  The pairs meet the rules in an
 equi-join on four bytes of their SHA-256 digest; the full digest confirms a
 match, and the longest matching rule decides.
 """
@@ -44,9 +44,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     rules = rules.where("host is not null and path is not null").select(
         F.translate("host", UPPER, LOWER).alias("rule_host"), F.col("path").alias("rule_path"), F.col("verdict").alias("rule_verdict"))
     lengths = sorted(r[0] for r in rules.select(F.length("rule_path")).distinct().collect())
-    labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    labels = lambda host: F.length(host) - F.length(F.replace(host, F.lit("."))) + 1
+    counts = sorted(r[0] for r in rules.select(labels(F.col("rule_host"))).distinct().collect())
+    suffixes = F.filter(F.array(*[F.when(labels(F.col("host")) >= n, F.substring_index("host", ".", -n)) for n in counts]).cast("array<string>"),
+                        lambda s: s.isNotNull())
     prefixes = F.filter(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths]).cast("array<string>"),
                         lambda p: p.isNotNull())
     digest = lambda host, path: F.sha2(F.concat_ws("\n", host, path), 256)

@@ -286,3 +286,11 @@ def test_equal_texts_keep_the_largest_id(docs, texts, empty):
     assert [found[len(texts) - k].keep_id for k in (1, 2, 3)] == [len(texts) - 1] * 3
     assert found[0].keep_id == 1 and found[0].text_sha256 == hashlib.sha256(b"").hexdigest()
     assert exact_dedup.exact_duplicates(empty).count() == 0
+
+
+def test_hosts_of_very_many_labels(spark):
+    host = "a." * 20_000 + "example.org"
+    pages = spark.createDataFrame([(i, f"http://{host}{path}") for i, path in enumerate(["/es/x", "/", ""])] + [(3, "http://org/")], "page_id long, url string")
+    rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
+    assert {r.page_id: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, rules).collect()} == {
+        0: ("example.org/es/", "block"), 1: ("org/", "allow"), 2: (None, "allow"), 3: ("org/", "allow")}
