@@ -33,8 +33,8 @@ def fit_layer(table: DataFrame, positive: int, width: int, iterations: int = 100
 
 
 def fit_layers(tables: list[DataFrame], classes: list[int], width: int, iterations: int = 100,
-               parallelism: int = 8) -> list[list[LinearModel]]:
-    """One cascade for each training table; all layers are fitted side by side.
+               parallelism: int = 3) -> list[list[LinearModel]]:
+    """One cascade for each training table; a few layers are fitted side by side.
 
     Tables have ``label`` and the array ``features``.  The models are named
     layer1, layer2 and so on.
