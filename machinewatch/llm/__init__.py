@@ -6,7 +6,7 @@ package.
 
   packing         pack tokenised documents into fixed-length sequences
   token_store     binary token files with Elias-Fano document boundaries
-  embedding_dedup near-duplicate vectors by NN-descent
+  embedding_dedup near-duplicate vectors by the signs of random projections
   line_dedup      reversible removal of lines repeated across documents
   language_id     hyperdimensional language profiles
   url_rules       allow and block rules on URL host suffixes and path prefixes
