@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from machinewatch import session
-from machinewatch.operators import evaluation
+from machinewatch.operators import evaluation, training
 from machinewatch.plans import captures as cap
 from machinewatch.plans import datasets as ds
 from machinewatch.plans import records as rec
@@ -68,6 +70,23 @@ def test_sweep_laws_and_best_trial(spark, sf001):
         assert best[0]["iterations"] == top["iterations"]
 
 
+def test_one_run_gives_the_fits_of_all_iteration_limits(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 6)) * [1, 5, 0.2, 30, 1, 0] + 2
+    y = (x[:, 0] + x[:, 1] / 5 + rng.normal(size=300) > 2.5).astype(int)
+    rows = spark.createDataFrame([(int(b), Vectors.dense(a)) for a, b in zip(x, y)], ["label", "features"]).repartition(3).cache()
+    context = spark.sparkContext
+    context.setJobGroup("path", "one run")
+    path = training.logistic_path(rows, 0.01, 40)
+    jobs = len(context.statusTracker().getJobIdsForGroup("path"))
+    context.setJobGroup("fits", "single fits")
+    assert path.shape == (40, 6) and jobs < 200  # one fit for each limit takes over 800
+    for k in (1, 2, 5, 9, 40):
+        assert path[k - 1] == pytest.approx(training.logistic(0.01, k).fit(rows).coefficients.toArray(), rel=1e-6, abs=1e-9)
+    with pytest.raises(ValueError):
+        training.logistic_path(rows.withColumn("label", F.lit(2)), 0.01, 3)
+
+
 def test_saved_model_reloads(spark, sf001):
     r = tr.save_model(spark, sf001).first()
     assert r["n_features"] == 6 and session.path_exists(spark, r["model_path"])
