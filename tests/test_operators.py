@@ -473,3 +473,14 @@ def test_constant_record_gets_a_null_prediction(spark):
     rows = spark.createDataFrame([([1.0, 1.0, 1.0],), ([1.0, 2.0, 4.0],)], "samples array<double>")
     model = training.time_svm_model(LinearModel("m", "svm", (1.0,) * 6, 0.0, 0.0))
     assert [r["prediction"] is None for r in model.transform(rows).collect()] == [True, False]
+
+
+def test_kernel_features_are_computed_by_batch(spark):
+    rows = spark.createDataFrame([(0.5, -1.0), (None, 2.0), (3.0, 0.0)], "a double, b double")
+    column = training.random_fourier_features([F.col("a"), F.col("b")], 0.5, 4, 7)
+    found = [r[0] for r in rows.select(column).collect()]
+    rng = np.random.default_rng(7)
+    w, b = rng.normal(0.0, 1.0, size=(2, 4)), rng.uniform(0.0, 2 * np.pi, size=4)
+    for x, got in zip([(0.5, -1.0), None, (3.0, 0.0)], found):
+        assert got == ([None] * 4 if x is None else pytest.approx(np.sqrt(0.5) * np.cos(np.array(x) @ w + b)))
+    assert "ArrowEvalPython" in rows.select(column)._jdf.queryExecution().toString()
