@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from machinewatch.functions.tokens import DECIMAL_PATTERN, strip_cr
+from machinewatch.functions.tokens import strip_cr
 from machinewatch.sources.tables import read_table
 
 # Record sets and their field count per line (label included where present).
@@ -61,21 +61,20 @@ def parse_records(lines: DataFrame, width: int, labeled: bool = True) -> DataFra
         .when(~has_tab & line.endswith(","), chopped)
         .otherwise(line)
     )
+    fields = F.when(has_tab, F.split(body, "\t", -1)).otherwise(F.split(body, ",", -1))
+    # In a line of these characters, only plain decimal numbers can be cast.
+    numbers = F.when(F.regexp_like(body, F.lit(r"\A[0-9+.eE, \t-]*\z")), fields.try_cast("array<double>")).otherwise(F.array(F.lit(None)))
+    # Each line is parsed once: Spark does not move filters on an exploded column below it, where they would parse again.
     df = (
         lines.select("file_path", "line_no", cleaned.alias("__l"))
         .where(F.col("__l") != "")
-        .select("file_path", "line_no",
-                F.when(has_tab, F.split(body, "\\t", -1))
-                .otherwise(F.split(body, ",", -1)).alias("__f"))
+        .select("file_path", "line_no", F.explode(F.array(F.when(F.size(fields) == width, numbers))).alias("__v"))
     )
-    fields = F.col("__f")
-    tokens_ok = F.forall(fields, lambda t: F.regexp_like(F.trim(t), F.lit(DECIMAL_PATTERN)))
-    width_ok = F.size(fields) == width
-    values = F.transform(fields, lambda t: F.trim(t).try_cast("double"))
+    values = F.col("__v")
     df = df.select(
         "file_path", "line_no",
-        F.when(~width_ok, F.lit("wrong_width")).when(~tokens_ok, F.lit("bad_token")).alias("reason"),
-        values.alias("__v"),
+        F.when(values.isNull(), F.lit("wrong_width")).when(F.exists(values, F.isnull), F.lit("bad_token")).alias("reason"),
+        "__v",
     )
     if labeled:
         lab = F.col("__v")[0]

@@ -229,6 +229,14 @@ def test_record_parsing_rules(spark):
     assert parsed[5][2] == "bad_label" and parsed[6][2] == "bad_token"
 
 
+def test_records_are_parsed_once_and_after_they_are_dealt_out(spark):
+    lines = spark.createDataFrame([("a", 0, "1,2, 3.5"), ("a", 1, "1,2,3 4")], "file_path string, line_no long, line string")
+    rows = records.valid(records.parse_records(lines.repartition("line_no"), 3))
+    assert [r["samples"] for r in rows.collect()] == [[2.0, 3.5]]
+    above, below = rows._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert above.count("as array<double>") == 1 and "split(" not in below
+
+
 def test_split_by_capture_counts(spark):
     rows = [("a0", 0)] + [(f"b{i}", 1) for i in range(4)] + [(f"c{i}", 2) for i in range(5)]
     df = spark.createDataFrame(rows, "capture_id string, label int")
