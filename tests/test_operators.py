@@ -215,6 +215,16 @@ def test_capture_files_are_read_in_parts(spark, tmp_path):
     assert sorted((r.sample_idx, r.vibration) for r in samples) == [(n, i / 2) for n, i in enumerate(kept)]
 
 
+def test_only_files_with_hidden_names_are_mounted(spark, tmp_path):
+    for name in ("a/b.tsv", "_c/d.tsv", "_c/.e.tsv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("1\n")
+    scanned = captures.read_capture_files(spark, str(tmp_path))
+    assert {r.capture_id for r in scanned.collect()} == {"a/b.tsv", "_c/d.tsv", "_c/.e.tsv"}
+    rows, _ = captures._files_below(spark, str(tmp_path), "text")
+    assert sorted(file.split(":")[0] for file in rows.inputFiles()) == ["file", "file", "viewfs"]
+
+
 def test_record_parsing_rules(spark):
     lines = [(0, "1,2,3\r"), (1, "0\t4\t5\t"), (2, ""), (3, "1,2"), (4, "1,NaN,3"), (5, "1.5,2,3"),
              (6, "2,0.5f,1")]
