@@ -1,7 +1,8 @@
 """L-BFGS that hands out the point after every step.
 
 The caller's objective may be a Spark job: it is called once per step, and again
-only where a step of length one does not meet the Wolfe conditions.  Step rule,
+only where a step of length one does not meet the Wolfe conditions.  It takes
+several points at a time, so that all longer steps are tried in one call.  Step rule,
 memory and stopping rule are those of Spark ML's linear classifiers, so a run
 passes through the same points as theirs.
 """
@@ -14,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+Objective = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]  # points, one a row, to their values and gradients
 TRIES = 10
 
 
@@ -38,15 +39,17 @@ def _between(a: Point, b: Point) -> float:
     return float(min(max(t, low.t + 0.1 * width), low.t + 0.9 * width))
 
 
-def _search(at: Callable[[float], Point], start: Point, t: float) -> Point | None:
+def _search(at: Callable[..., list[Point]], start: Point, t: float) -> Point | None:
     """A point that meets the strong Wolfe conditions, first trying length ``t``, or None."""
     enough = lambda p: p.value <= start.value + 1e-4 * p.t * start.slope
     flat = lambda p: abs(p.slope) <= 0.9 * abs(start.slope)
     low, high = start, None
+    ahead = at(t)
     for i in range(TRIES):
-        p = at(t)
+        ahead = ahead or at(*(t * 1.5 ** np.arange(TRIES - i)))
+        p = ahead.pop(0)
         if not np.isfinite(p.value):
-            t /= 2
+            t, ahead = p.t / 2, []
             continue
         if not enough(p) or (i and p.value >= low.value):
             high = p
@@ -56,9 +59,9 @@ def _search(at: Callable[[float], Point], start: Point, t: float) -> Point | Non
         if p.slope >= 0:
             low, high = p, low
             break
-        low, t = p, t * 1.5
+        low, t = p, p.t * 1.5
     for _ in range(TRIES if high else 0):
-        p = at(_between(low, high))
+        p, = at(_between(low, high))
         if not enough(p) or p.value >= low.value:
             high = p
             continue
@@ -86,7 +89,7 @@ def _direction(gradient: np.ndarray, memory: deque) -> np.ndarray:
 
 def steps(objective: Objective, x: np.ndarray, tolerance: float = 1e-6, memory: int = 10) -> Iterator[np.ndarray]:
     """The points after step 1, 2 and so on, until the value or the gradient no longer changes."""
-    value, gradient = objective(x)
+    value, gradient = (found[0] for found in objective(x[None]))
     first, values = abs(value), deque([np.inf], maxlen=20)
     past: deque = deque(maxlen=memory)
     while np.linalg.norm(gradient) > max(tolerance * abs(value), 1e-8) and abs(value - max(values)) > tolerance * first:
@@ -94,9 +97,9 @@ def steps(objective: Objective, x: np.ndarray, tolerance: float = 1e-6, memory:
         while found is None:
             d = _direction(gradient, past)
 
-            def at(t: float, d: np.ndarray = d) -> Point:
-                v, g = objective(x + t * d)
-                return Point(t, v, float(g @ d), x + t * d, g)
+            def at(*lengths: float, d: np.ndarray = d) -> list[Point]:
+                places = x + np.outer(lengths, d)
+                return [Point(t, v, float(g @ d), place, g) for t, place, v, g in zip(lengths, places, *objective(places))]
 
             t = 1.0 if len(values) > 1 else 1 / float(np.linalg.norm(d))
             if gradient @ d <= 0:

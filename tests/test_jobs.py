@@ -11,6 +11,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from machinewatch import session
+from machinewatch.functions import lbfgs
 from machinewatch.operators import evaluation, training
 from machinewatch.plans import captures as cap
 from machinewatch.plans import datasets as ds
@@ -87,6 +88,17 @@ def test_one_run_gives_the_fits_of_all_iteration_limits(spark):
         training.logistic_path(rows.withColumn("label", F.lit(2)), 0.01, 3)
 
 
+def test_longer_steps_are_tried_in_one_call():
+    calls = []
+
+    def valley(points):  # almost straight down to its bottom at 30, so that the first step must grow ten times
+        calls.append(len(points))
+        return np.sqrt(1 + (points[:, 0] - 30) ** 2), (points - 30) / np.sqrt(1 + (points - 30) ** 2)
+
+    first = next(lbfgs.steps(valley, np.zeros(1)))
+    assert abs(first[0] - 30) < 2.1 and len(calls) <= 6 and sum(calls) > 10
+
+
 def test_saved_model_reloads(spark, sf001):
     r = tr.save_model(spark, sf001).first()
     assert r["n_features"] == 6 and session.path_exists(spark, r["model_path"])
